@@ -270,3 +270,88 @@ def best_alignment(
         dist[rows[has]] = best >> 40
         index[rows[has]] = best & ((1 << 40) - 1)
     return dist.astype(np.int32), index.astype(np.int32)
+
+
+def _seed_windows(win: np.ndarray, extra: np.ndarray, q: int) -> np.ndarray:
+    """Seed a ``(4**q,)`` array from q-letter windows with base values ``extra``.
+
+    A window with foreign letters lowers the slab of cells agreeing with it on
+    its clean positions to (foreign count + base value).
+    """
+    fill = min(255, q + 1 + int(extra.max()) if len(extra) else q + 1)
+    x = np.full(4**q, fill, dtype=np.uint8)
+    if q == 0:
+        x[0] = min(255, int(extra.min()))
+        return x
+    foreign = win == FOREIGN
+    nf = foreign.sum(axis=1)
+    clean = nf == 0
+    if clean.any():
+        codes = win[clean].astype(np.int64) @ _pow4(q)
+        np.minimum.at(x, codes, np.minimum(extra[clean], 255).astype(np.uint8))
+    if (~clean).any():
+        shaped = x.reshape((4,) * q)
+        for i in np.nonzero(~clean)[0]:
+            mask = foreign[i]
+            idx = tuple(slice(None) if mask[a] else int(win[i, a]) for a in range(q))
+            val = np.uint8(min(255, int(nf[i]) + int(extra[i])))
+            np.minimum(shaped[idx], val, out=shaped[idx])
+    return x
+
+
+def line_distance_sums_split(letters: np.ndarray, offsets: np.ndarray, k: int, include_last: bool, r: int | None = None) -> np.ndarray:
+    """Same result as :func:`line_distance_sums`, organised for long motifs.
+
+    Each window is cut into a prefix of q = k - r letters and a suffix of r.
+    Windows sharing a suffix are first relaxed over the small prefix space
+    only; the results become rows of a ``(4**r, 4**q)`` array (suffix-major,
+    so the inner dimension stays long) and only the r suffix positions are
+    relaxed over the full 4^k cells. Returns totals in code order.
+    """
+    if r is None:
+        r = max(1, (k + 1) // 2 - 1)
+    q = k - r
+    acc = np.zeros((4**r, 4**q), dtype=np.int64)
+    acc16 = np.zeros((4**r, 4**q), dtype=np.uint16)
+    pending = 0
+    empty_lines = 0
+    starts, _, nw = window_starts(offsets, k, include_last)
+    first = np.zeros(len(nw) + 1, dtype=np.int64)
+    np.cumsum(nw, out=first[1:])
+    win_all = _window_matrix(letters, starts, k)
+    pow_r = _pow4(r)
+    for b in range(len(nw)):
+        if nw[b] == 0:
+            empty_lines += 1
+            continue
+        win = win_all[first[b] : first[b + 1]]
+        pre, suf = win[:, :q], win[:, q:]
+        suf_foreign = (suf == FOREIGN).sum(axis=1)
+        d = np.full((4**r, 4**q), k + 1, dtype=np.uint8)
+        keys = suf.astype(np.int64) @ (5 ** np.arange(r - 1, -1, -1, dtype=np.int64))
+        for key in np.unique(keys):
+            sel = keys == key
+            x = _seed_windows(pre[sel], np.zeros(int(sel.sum()), dtype=np.int64), q)
+            distance_transform(x.reshape(-1, 1), q)
+            s = suf[sel][0]
+            j = int(suf_foreign[sel][0])
+            if j:
+                x = np.minimum(x.astype(np.int16) + j, 255).astype(np.uint8)
+                rows = np.zeros(1, dtype=np.int64)
+                for a in range(r):
+                    opts = np.arange(4) if s[a] == FOREIGN else np.array([int(s[a])])
+                    rows = (rows[:, None] * 4 + opts[None, :]).reshape(-1)
+            else:
+                rows = np.array([int(s.astype(np.int64) @ pow_r)])
+            d[rows] = np.minimum(d[rows], x[None, :])
+        distance_transform(d, r)
+        acc16 += d
+        pending += 1
+        if pending == 4000:
+            acc += acc16
+            acc16[:] = 0
+            pending = 0
+    acc += acc16
+    total = acc.T.reshape(-1).copy()
+    total += empty_lines * (k + 1)
+    return total
