@@ -23,7 +23,7 @@ from motiflane.functions import kernels
 from motiflane.functions.expressions import check_k, motif_from_code
 
 # Largest k that the full distance transform handles; above it only the
-# consensus is searched, by branch and bound (see operators.large_k).
+# consensus is searched, from chunked partial totals (see operators.large_k).
 MAX_FULL_K = 10
 
 
@@ -181,5 +181,6 @@ def consensus(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     by = list(by)
     rest = [c for c in scores.columns if c not in by and c not in ("total_distance", "code")]
     best = F.min(F.struct("total_distance", "code", *rest)).alias("best")
-    agg = scores.groupBy(*by).agg(best)
+    # A global aggregate over no rows still yields one row; it holds no motif.
+    agg = scores.groupBy(*by).agg(best).where(F.col("best").isNotNull())
     return agg.select(*by, "best.code", *[F.col(f"best.{c}").alias(c) for c in rest], "best.total_distance")
