@@ -164,3 +164,68 @@ def monthly_consensus_by_collection(spark: SparkSession, base: str, k: int = 6)
     by = ["collection", "month"]
     best = group_consensus(lines, k, by)
     return best.join(_n_lines(lines, by), by).select("collection", "month", "motif", "total_distance", "n_lines")
+
+
+def _vote_next(active: DataFrame, lines: DataFrame, k: int) -> DataFrame:
+    """One refinement pass: total of each collection's current motif and the per-position majority.
+
+    Returns ``collection, cur_total, next`` for the active collections.
+    """
+    from motiflane.operators.align import best_alignment, matched_text
+    from motiflane.plans.common import join_small
+
+    j = join_small(lines, active.select("collection", "cur"), ["collection"])
+    al = j.withColumn("_al", best_alignment("sequence", "cur"))
+    al = al.select("collection", "sequence", "cur", F.col("_al.min_distance").alias("d"), F.col("_al.alignment_index").alias("p"))
+    al = al.withColumn("matched", matched_text("sequence", "p", k))
+    totals = al.groupBy("collection").agg(F.sum("d").cast("long").alias("cur_total"))
+    chars = F.regexp_extract_all(F.col("matched"), F.lit("(?s)."), 0)
+    cells = al.where(F.col("p") >= 0).select("collection", F.posexplode(chars).alias("pos", "ch")).where(F.col("ch").isin(*ALPHABET))
+    votes = cells.groupBy("collection", "pos", "ch").agg(F.count(F.lit(1)).alias("n"))
+    # Most votes wins; among equal counts the letter first in byte order.
+    winner = votes.groupBy("collection", "pos").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("ch"))).alias("w"))
+    grid = active.select("collection", "cur", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("pos"))
+    letters = grid.join(winner, ["collection", "pos"], "left").select(
+        "collection", "pos", F.coalesce(F.col("w.ch"), F.substring("cur", F.col("pos") + 1, 1)).alias("letter")
+    )
+    nxt = letters.groupBy("collection").agg(F.array_sort(F.collect_list(F.struct("pos", "letter"))).alias("ls"))
+    nxt = nxt.select("collection", F.array_join(F.transform("ls", lambda x: x["letter"]), "").alias("next"))
+    return totals.join(nxt, "collection", "right")
+
+
+def iterative_profile_refinement(spark: SparkSession, base: str, k: int = 8, max_steps: int = 20) -> DataFrame:
+    """Refine each collection's consensus by realigning and taking per-position majorities.
+
+    Starts from the exact consensus; each step aligns the current motif with
+    every line, takes the most frequent letter at each position of the matched
+    windows, and stops when a motif repeats or after ``max_steps`` steps. The
+    result is the seen motif with the least total. State is one row per
+    collection, written to checkpoint storage after every step.
+    """
+    from motiflane.session import materialize
+
+    lines = _lines(spark, base)
+    start = group_consensus(lines, k, ["collection"])
+    state = materialize(start.select(
+        "collection", F.col("motif").alias("cur"), F.array().cast("array<struct<motif:string,total:bigint>>").alias("seen"),
+        F.lit(0).alias("steps"), F.lit(False).alias("last"), F.lit(False).alias("done"),
+    ))
+    for _ in range(max_steps + 2):
+        active = state.where(~F.col("done"))
+        if active.isEmpty():
+            break
+        step = _vote_next(active, lines, k)
+        s = state.join(step, "collection", "left")
+        is_active = ~F.col("done")
+        seen_now = F.when(is_active, F.concat("seen", F.array(F.struct(F.col("cur").alias("motif"), F.coalesce("cur_total", F.lit(0)).cast("long").alias("total"))))).otherwise(F.col("seen"))
+        s = s.withColumn("seen2", seen_now)
+        repeat = F.array_contains(F.transform("seen2", lambda x: x["motif"]), F.col("next"))
+        steps2 = F.when(is_active & ~F.col("last"), F.col("steps") + 1).otherwise(F.col("steps"))
+        done2 = F.col("done") | F.col("last") | (is_active & repeat)
+        last2 = is_active & ~F.col("last") & ~repeat & (steps2 >= max_steps)
+        cur2 = F.when(is_active & ~F.col("last") & ~repeat, F.col("next")).otherwise(F.col("cur"))
+        state = materialize(s.select(
+            "collection", cur2.alias("cur"), F.col("seen2").alias("seen"), steps2.alias("steps"), last2.alias("last"), done2.alias("done")
+        ))
+    best = state.select("collection", "steps", F.array_min(F.transform("seen", lambda x: F.struct(x["total"].alias("t"), x["motif"].alias("m")))).alias("b"))
+    return best.select("collection", F.col("b.m").alias("motif"), F.col("steps").cast("int").alias("steps"), F.col("b.t").alias("total_distance"))
