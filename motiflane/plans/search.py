@@ -113,3 +113,27 @@ def sequence_windows(spark: SparkSession, base: str, k: int = 8, include_last_wi
     lines = search_lines(spark, base, ("source_file", "line_no", "sequence"))
     w = lines.select("source_file", "line_no", F.posexplode(windows_array("sequence", k, include_last_window)).alias("position", "kmer"))
     return w.withColumn("position", F.col("position").cast(T.IntegerType()))
+
+
+def sampled_motif_scores(spark: SparkSession, base: str, k: int = 8, fraction: float = 0.1) -> DataFrame:
+    """Estimated totals of every k-letter candidate from a sample of the lines.
+
+    Each distinct line is kept when a hash of its key falls below ``fraction``,
+    so the sample is the same on every run and every retry; totals are scaled
+    by ``1 / fraction``. ``is_sample_consensus`` marks the sample's least
+    total (ties to byte order), an estimate of the consensus for a fraction
+    of the cost.
+    """
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must be in (0, 1]")
+    lines = search_lines(spark, base, ("source_file", "line_no", "sequence"))
+    u = (F.abs(F.xxhash64("source_file", "line_no")) % F.lit(1_000_000)) / F.lit(1_000_000.0)
+    sample = lines.where(u < F.lit(fraction))
+    scores = score_motifs(sample, k)
+    best = consensus(scores.drop("motif")).select(F.col("code").alias("_best"))
+    out = scores.crossJoin(F.broadcast(best))
+    return out.select(
+        "motif",
+        (F.col("total_distance") / F.lit(fraction)).alias("est_total_distance"),
+        (F.col("code") == F.col("_best")).alias("is_sample_consensus"),
+    )
