@@ -12,6 +12,37 @@ from motiflane.plans.common import group_consensus, join_small
 from motiflane.session import materialize
 from motiflane.sources.lines import distinct_lines, read_table, search_lines
 
+# Reference SQL (DuckDB, tables as views under their names) for the probe and check jobs.
+PROBE_VARIANT_DISTANCE_SQL = """
+SELECT probe_id,
+       CAST(CASE WHEN motif IS NULL OR variant_of IS NULL THEN NULL
+            ELSE abs(length(motif) - length(variant_of))
+                 + (SELECT count(*) FROM range(least(length(motif), length(variant_of))) r(i)
+                    WHERE substr(motif, i + 1, 1) <> substr(variant_of, i + 1, 1)) END AS INT) AS distance
+FROM motif_probes
+"""
+
+ORPHAN_ALIGNMENT_CHECKS_SQL = """
+WITH l AS (SELECT DISTINCT ON (source_file, line_no) source_file, line_no, sequence FROM dna_lines),
+j AS (SELECT c.check_id, c.motif, l.line_no AS found, l.sequence FROM alignment_checks c
+      LEFT JOIN l ON c.source_file = l.source_file AND c.line_no = l.line_no)
+SELECT check_id, CASE WHEN found IS NULL THEN 'no_line' WHEN sequence IS NULL THEN 'null_line' ELSE 'no_motif' END AS reason
+FROM j WHERE found IS NULL OR sequence IS NULL OR motif IS NULL OR length(motif) = 0
+"""
+
+BEST_ALIGNMENTS_SQL = """
+WITH l AS (SELECT DISTINCT ON (source_file, line_no) source_file, line_no, sequence FROM dna_lines WHERE sequence IS NOT NULL),
+c AS (SELECT c.check_id, c.motif, l.sequence FROM alignment_checks c JOIN l USING (source_file, line_no)),
+w AS (SELECT check_id, motif, p,
+             (SELECT count(*) FROM range(length(motif)) r(i) WHERE substr(motif, i + 1, 1) <> substr(sequence, p + i + 1, 1)) AS d
+      FROM (SELECT *, unnest(range(greatest(length(sequence) - length(motif), 0))) AS p FROM c WHERE motif IS NOT NULL)),
+b AS (SELECT check_id, min(d * 1000000 + p) AS key FROM w GROUP BY check_id)
+SELECT c.check_id,
+       CAST(CASE WHEN c.motif IS NULL THEN NULL WHEN b.key IS NULL THEN length(c.motif) + 1 ELSE b.key // 1000000 END AS INT) AS min_distance,
+       CAST(CASE WHEN c.motif IS NULL THEN NULL WHEN b.key IS NULL THEN -1 ELSE b.key % 1000000 END AS INT) AS alignment_index
+FROM c LEFT JOIN b USING (check_id)
+"""
+
 
 def _checked_lines(spark: SparkSession, base: str) -> DataFrame:
     checks = read_table(spark, base, "alignment_checks").select("check_id", "source_file", "line_no", "motif")
