@@ -93,3 +93,16 @@ def test_numbering_is_dense_in_key_order(spark):
     got = [(r.source_file, r.line_no) for r in number_lines(df, block=4).orderBy("sequence_id").collect()]
     assert got == sorted((r[0], r[1]) for r in rows)
     assert sorted(r.sequence_id for r in number_lines(df, block=4).collect()) == list(range(5))
+
+
+def test_long_motif_path_matches_full_scoring(spark):
+    from motiflane.operators.large_k import large_k_consensus
+    from motiflane.operators.scoring import consensus
+
+    seqs = ["acgtacgttagc", "ttttgggccaat", "acgatcgattcg", "gg", "ACGTnacgtatt", "tcgatcgaaacg", "acgtacgtta"]
+    rows = [("f.txt", i, "x" if i % 3 else "y", s) for i, s in enumerate(seqs)]
+    lines = spark.createDataFrame(rows, "source_file string, line_no long, collection string, sequence string")
+    for include_last in (False, True):
+        want = {r.collection: (r.code, r.total_distance) for r in consensus(score_motifs(lines, 5, include_last, by=["collection"], with_motif=False), ["collection"]).collect()}
+        got = {r.collection: (r.code, r.total_distance) for r in large_k_consensus(lines, ["collection"], 5, include_last).collect()}
+        assert got == want
