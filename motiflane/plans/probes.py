@@ -12,7 +12,7 @@ from motiflane.plans.common import group_consensus, join_small
 from motiflane.session import materialize
 from motiflane.sources.lines import distinct_lines, read_table, search_lines
 
-# Reference SQL (DuckDB, tables as views under their names) for the probe and check jobs.
+# Expected results as SQL (DuckDB, tables as views under their names) for the probe and check jobs.
 PROBE_VARIANT_DISTANCE_SQL = """
 SELECT probe_id,
        CAST(CASE WHEN motif IS NULL OR variant_of IS NULL THEN NULL
