@@ -50,22 +50,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint storage for an intermediate table."""
-    base = checkpoint_dir(spark)
-    base = base[len("file:") :] if base.startswith("file:") else base
-    return os.path.join(base, "tables", f"{name}-{os.getpid()}-{next(_counter)}-{os.urandom(4).hex()}")
-
-
-def _count():
-    i = 0
-    while True:
-        yield i
-        i += 1
-
-
-_counter = _count()
+    return f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{os.urandom(8).hex()}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage: write ``df`` through a reliable checkpoint in shared storage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in shared storage and read it back.
+
+    Like :func:`materialize` it cuts lineage and survives lost executors, but the
+    copy is compressed and columnar, so later steps read only what they use.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
