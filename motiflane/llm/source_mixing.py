@@ -133,8 +133,11 @@ def mix_sources(
         .select("source_no", "block", "row", "doc_id", "before", "from", "to", "block_start", "block_end")
     )
     taken_to = F.least(F.col("to"), F.col("block_start") + F.round(F.col("part") * (F.col("block_end") - F.col("block_start"))).cast("long"))
+    # Draws grow with the corpus, but Spark estimates them by the few sources they are
+    # expanded from and would broadcast them; the hint keeps this a shuffled join.
     return (
         draw_blocks(sources, block_words, shards, seed)
+        .hint("merge")
         .join(pieces, ["source_no", "block"])
         .withColumn("words", taken_to - F.col("from"))
         .where("words > 0")
