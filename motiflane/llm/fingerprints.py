@@ -52,18 +52,19 @@ def sketch_text(sketch: str) -> Column:
 
 
 def next_documents(docs: DataFrame) -> DataFrame:
-    """For each doc_id the one that follows in descending order, the first after the last.
+    """For each key the one that follows in descending order, the first after the last.
 
-    Rows ``key, next_key, third``; keys are structs of doc_id, so that NULL has one too, and
-    ``third`` is a third of the document's characters. Only ids and counts are moved.
+    Reads ``key``, a struct of the doc_id so that NULL has one too, and ``text``. Returns
+    ``key, next_key, third``; ``third`` is a third of the document's characters. Only ids
+    and counts are moved.
     """
-    thirds = docs.groupBy("doc_id").agg(F.max(F.floor(F.length("text") / 3)).alias("third"))
-    placed = save_table(add_row_number(thirds, ["doc_id"], name="place"), "document_order")
-    followers = placed.select(F.struct("doc_id").alias("next_key"), F.col("place").alias("next_place"))
+    thirds = docs.groupBy("key").agg(F.max(F.floor(F.length("text") / 3)).alias("third"))
+    placed = save_table(add_row_number(thirds, ["key"], name="place"), "document_order")
+    followers = placed.select(F.col("key").alias("next_key"), F.col("place").alias("next_place"))
     return (
         placed.withColumn("next_place", F.pmod(F.col("place") - 1, F.greatest(F.lit(placed.count()), F.lit(1))))
         .join(followers, "next_place")
-        .select(F.struct("doc_id").alias("key"), "next_key", "third")
+        .select("key", "next_key", "third")
     )
 
 
@@ -77,15 +78,15 @@ def fingerprint_documents(docs: DataFrame, fraction: float = FRACTION) -> DataFr
     empty. Rows repeating a ``doc_id`` follow the same document, and of such rows the one
     greatest in text order lends its start. An empty table gives an empty result.
     """
-    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = docs.select(F.struct("doc_id").alias("key"), whole_text().alias("text"))
     order = next_documents(texts)
-    # Both joins below read this one shuffle of the texts.
-    sketched = add_sketch(texts, "text", "sketch", fraction).withColumn("key", F.struct("doc_id"))
+    # Both joins below take exactly these columns, so Spark shuffles the texts once for both.
+    sketched = add_sketch(texts, "text", "sketch", fraction)
     lent = (
-        sketched.select(F.col("key").alias("next_key"), F.col("text").alias("next_text"), F.col("sketch").alias("next_sketch"))
-        .join(order, "next_key")
-        .groupBy("key")
-        .agg(F.max(F.struct(F.expr("left(next_text, third)").alias("start"), "next_sketch")).alias("next"))
+        sketched.join(order.withColumnsRenamed({"key": "before", "next_key": "key"}), "key")
+        .groupBy("before")
+        .agg(F.max(F.struct(F.expr("left(text, third)").alias("start"), "sketch")).alias("next"))
+        .withColumnRenamed("before", "key")
     )
     third = F.floor(F.col("n_chars") / 3)
     edited = (
@@ -93,7 +94,7 @@ def fingerprint_documents(docs: DataFrame, fraction: float = FRACTION) -> DataFr
         .withColumn("n_chars", F.length("text").cast("long"))
         .withColumn("kept", F.substring("text", F.lit(1), (F.col("n_chars") - third).cast("int")))
         .withColumn("edited_text", F.concat("kept", F.substring("next.start", F.lit(1), third.cast("int"))))
-        .select("doc_id", "n_chars", "edited_text", "sketch", F.col("next.next_sketch").alias("next_sketch"))
+        .select("key.doc_id", "n_chars", "edited_text", "sketch", F.col("next.sketch").alias("next_sketch"))
     )
     return add_sketch(edited, "edited_text", "edited_sketch", fraction).select(
         "doc_id",
