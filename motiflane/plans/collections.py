@@ -110,7 +110,7 @@ def report_by_collection(spark: SparkSession, base: str, output: str | None = No
     )
     target = output or scratch_path(spark, "report_by_collection")
     rep.write.mode("errorifexists").partitionBy("collection").parquet(target)
-    back = spark.read.parquet(target)
+    back = spark.read.schema(rep.schema).parquet(target)  # keeps collections named like numbers as text
     return back.select("collection", "source_file", "line_no", "motif", "matched", "min_distance", "alignment_index", "total_distance")
 
 
@@ -127,7 +127,9 @@ def window_mode_changes(spark: SparkSession, base: str, k: int = 8) -> DataFrame
 
 def normalize_lines(lines: DataFrame) -> DataFrame:
     """Clean lines the way callers are advised: lower case, strip blanks and CR at both ends, drop headers."""
-    cleaned = F.regexp_replace(F.lower(F.col("sequence")), r"^[ \t\r]+|[ \t\r]+$", "")
+    # lower() turns this one letter into two characters, which would shift every later window.
+    lowered = F.lower(F.replace(F.col("sequence"), F.lit("\u0130"), F.lit("i")))
+    cleaned = F.regexp_replace(lowered, r"^[ \t\r]+|[ \t\r]+\z", "")
     out = lines.withColumn("sequence", cleaned)
     return out.where(~F.col("sequence").startswith(">"))
 

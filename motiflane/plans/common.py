@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motiflane.functions.expressions import motif_from_code
 from motiflane.operators.align import best_alignment, matched_text
+from motiflane.operators.running import add_row_number
 from motiflane.operators.scoring import consensus, score_motifs
 from motiflane.session import materialize
 
@@ -72,17 +73,6 @@ def report_lines(
     ).withColumn("matched", matched_text("sequence", "alignment_index", F.length("motif")))
 
 
-def number_lines(lines: DataFrame, block: int = 1 << 16) -> DataFrame:
-    """Add ``sequence_id``: the 0-based rank of (source_file, line_no), dense and stable.
-
-    Lines are cut into blocks of at most ``block`` consecutive line numbers of
-    one file. Block sizes are counted and turned into running offsets (a small
-    table, one row per block), and each line adds its rank inside its block.
-    No window ever holds more than one block, however big a file is.
-    """
-    b = lines.withColumn("_blk", F.floor(F.col("line_no") / F.lit(block)))
-    counts = b.groupBy("source_file", "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("source_file", "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("source_file", "_blk", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
-    ranked = b.withColumn("_r", F.row_number().over(Window.partitionBy("source_file", "_blk").orderBy("line_no")) - 1)
-    return ranked.join(offsets, ["source_file", "_blk"]).withColumn("sequence_id", (F.col("_off") + F.col("_r")).cast("long")).drop("_blk", "_off", "_r")
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``sequence_id``: the 0-based rank of (source_file, line_no), dense and stable."""
+    return add_row_number(lines, ["source_file", "line_no"], name="sequence_id")

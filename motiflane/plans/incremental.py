@@ -42,21 +42,22 @@ def merge_batch(batch: DataFrame, store: str, version: int, k: int = 4) -> DataF
 
 
 def merge_collection_scores(spark: SparkSession, base: str, store: str | None = None, k: int = 4) -> DataFrame:
-    """Merge dna_lines month by month (oldest first) into a stored totals table.
+    """Merge the lines of dna_lines that the store lacks, month by month, and return the totals.
 
-    Months already merged into ``store`` (by a previous run) are skipped, so a
-    rerun neither double counts nor redoes work. Returns the final totals.
+    Lines are told apart by file and number, so late files are merged whatever month they
+    belong to, and a rerun neither counts twice nor does the work again.
     """
     store = store or scratch_path(spark, "collection_scores")
     rows = read_table(spark, base, "dna_lines").select("source_file", "line_no", "collection", "sequence", "file_time")
     rows = rows.withColumn("month", utc_month("file_time"))
-    months = [r.month for r in rows.select("month").distinct().orderBy("month").collect()]
-    done = set(committed_versions(spark, posixpath.join(store, "totals")))
-    for m in months:
-        version = m.year * 100 + m.month
-        if version in done:
-            continue
-        merge_batch(rows.where(F.col("month") == F.lit(m)), store, version, k)
+    merged = latest_snapshot(spark, posixpath.join(store, "merged_lines"))
+    # Lines without a sequence are never merged, so they don't call for a batch either.
+    fresh = rows.where("sequence is not null")
+    fresh = fresh if merged is None else fresh.join(merged, ["source_file", "line_no"], "left_anti")
+    months = [r.month for r in fresh.select("month").distinct().orderBy("month").collect()]
+    done = committed_versions(spark, posixpath.join(store, "totals"))
+    for version, month in enumerate(months, max(done, default=0) + 1):
+        merge_batch(rows.where(F.col("month") == F.lit(month)), store, version, k)
     totals = latest_snapshot(spark, posixpath.join(store, "totals"))
     if totals is None:
         return spark.createDataFrame([], "collection string, motif string, total_distance bigint")

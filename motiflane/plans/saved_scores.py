@@ -21,7 +21,7 @@ from motiflane.plans.requests import resolved_requests
 from motiflane.session import materialize, scratch_path
 from motiflane.sources.lines import read_table, search_lines
 
-INTEGER = r"^[+-]?[0-9]+$"
+INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def parse_score_lines(score_lines: DataFrame) -> DataFrame:
@@ -86,7 +86,10 @@ def consensus_from_saved_scores(spark: SparkSession, base: str, output: str | No
 
 
 def score_file_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Completeness and damage of every run's saved score files."""
+    """Completeness and damage of every run's saved score files.
+
+    ``expected`` is 4^k, and NULL where k is missing or 4^k passes a 64-bit integer.
+    """
     parsed = parse_score_lines(read_table(spark, base, "score_lines"))
     req = read_table(spark, base, "search_requests").select(F.col("request_id").alias("run_id"), F.col("motif_length").alias("k"))
     per_run = parsed.groupBy("run_id").agg(
@@ -97,11 +100,11 @@ def score_file_audit(spark: SparkSession, base: str) -> DataFrame:
     )
     motifs = parsed.where(~F.col("malformed")).select("run_id", "motif").distinct()
     motifs = motifs.join(req, "run_id", "left").withColumn(
-        "_valid", F.col("k").isNotNull() & (F.length("motif") == F.col("k")) & F.col("motif").rlike(f"^[{ALPHABET}]*$")
+        "_valid", F.col("k").isNotNull() & (F.length("motif") == F.col("k")) & F.col("motif").rlike(rf"^[{ALPHABET}]*\z")
     )
     m = motifs.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_distinct_motifs"), F.sum(F.col("_valid").cast("long")).alias("_n_valid"))
     out = per_run.join(m, "run_id", "left").join(req, "run_id", "left")
-    expected = F.when(F.col("k").isNotNull(), F.pow(F.lit(4), F.col("k")).cast("long"))
+    expected = F.when(F.col("k") <= 31, F.pow(F.lit(4), F.col("k")).cast("long"))
     n_distinct = F.coalesce(F.col("n_distinct_motifs"), F.lit(0)).cast("long")
     complete = (
         (F.col("n_malformed") == 0)
@@ -138,7 +141,7 @@ def compare_saved_scores(spark: SparkSession, base: str) -> DataFrame:
     runs = materialize(_run_requests(spark, base).join(flags.select("run_id"), "run_id", "left_semi"))
     fresh = materialize(_fresh_scores(search_lines(spark, base), runs.select("collection", "k", "include_last")))
     j = firsts.join(runs.select("run_id", "collection", "k", "include_last"), "run_id", "left")
-    valid = (F.length("motif") == F.col("k")) & F.col("motif").rlike(f"^[{ALPHABET}]+$")
+    valid = (F.length("motif") == F.col("k")) & F.col("motif").rlike(rf"^[{ALPHABET}]+\z")
     j = j.withColumn("code", F.when(valid, code_from_motif("motif")))
     j = j.join(fresh.select("collection", "k", "include_last", "code", F.col("total_distance").alias("_fresh")), ["collection", "k", "include_last", "code"], "left")
     current = F.when(F.col("code").isNotNull(), F.coalesce(F.col("_fresh"), F.lit(0)).cast("long"))
@@ -178,7 +181,7 @@ def resume_search_runs(spark: SparkSession, base: str, root: str | None = None)
         F.countDistinct("motif").alias("_distinct"),
     )
     valid = parsed.join(runs.select("run_id", "k"), "run_id", "left").groupBy("run_id").agg(
-        F.min((F.length("motif") == F.col("k")) & F.col("motif").rlike(f"^[{ALPHABET}]+$")).alias("_all_valid")
+        F.min((F.length("motif") == F.col("k")) & F.col("motif").rlike(rf"^[{ALPHABET}]+\z")).alias("_all_valid")
     )
     st = stats.join(valid, "run_id").join(runs, "run_id", "left")
     complete = (

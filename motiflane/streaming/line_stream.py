@@ -55,12 +55,14 @@ def write_snapshot(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(posixpath.join(table, f"v={batch_id}"))
 
 
-def line_stream(spark: SparkSession, base: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """``dna_lines`` read as a stream of new rows, without repeated (source_file, line_no)."""
+def line_stream(spark: SparkSession, base: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """``dna_lines`` read as a stream of new rows, without repeated (source_file, line_no).
+
+    Reads every file named like the table, and all files of folders named so.
+    """
     schema = read_table(spark, base, "dna_lines").schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    # New files land in the table folder; only those named like the table are read.
-    stream = reader.option("pathGlobFilter", "dna_lines*.parquet").parquet(base)
+    stream = reader.parquet(f"{base.rstrip('/')}/dna_lines*.parquet")
     return stream.dropDuplicates(["source_file", "line_no"])
 
 

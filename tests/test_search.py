@@ -90,9 +90,9 @@ def test_report_invariants(spark):
 def test_numbering_is_dense_in_key_order(spark):
     rows = [("b.txt", 7, "c", "a"), ("a.txt", 3, "c", "a"), ("a.txt", 100000, "c", "a"), ("b.txt", 0, "c", "a"), ("a.txt", 1, "c", "a")]
     df = spark.createDataFrame(rows, "source_file string, line_no long, collection string, sequence string")
-    got = [(r.source_file, r.line_no) for r in number_lines(df, block=4).orderBy("sequence_id").collect()]
+    got = [(r.source_file, r.line_no) for r in number_lines(df).orderBy("sequence_id").collect()]
     assert got == sorted((r[0], r[1]) for r in rows)
-    assert sorted(r.sequence_id for r in number_lines(df, block=4).collect()) == list(range(5))
+    assert sorted(r.sequence_id for r in number_lines(df).collect()) == list(range(5))
 
 
 def test_long_motif_path_matches_full_scoring(spark):
