@@ -11,7 +11,7 @@ import numpy as np
 WIDTH = 32
 STEPS = 16  # length of the windows that backpropagation is truncated to
 LANES = 64  # word streams trained side by side
-AT_ONCE = 2048
+SCORED_STEPS = 64  # length of the windows that texts are scored in
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -61,14 +61,15 @@ class RecurrentModel:
         return state + update * (candidate - state), gates, candidate
 
     def log_probabilities(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Natural log probability of each word after its state."""
-        out = np.empty(len(words))
-        for at in range(0, len(words), AT_ONCE):
-            h, y = states[at : at + AT_ONCE], words[at : at + AT_ONCE]
-            group, place, row = y // self.size, y % self.size, np.arange(len(y))
-            of_class = _log_softmax(h @ self.p["c"] + self.p["c0"])
-            of_word = _log_softmax(np.matmul(self.p["w"][group], h[:, :, None])[:, :, 0] + self.p["w0"][group])
-            out[at : at + AT_ONCE] = of_class[row, group] + of_word[row, place]
+        """Natural log probability of each word after its state, class by class."""
+        group, place = words // self.size, words % self.size
+        of_class = states @ self.p["c"] + self.p["c0"]
+        out = of_class[np.arange(len(words)), group] - np.log(np.exp(of_class).sum(axis=1))
+        order = np.argsort(group, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(words) else []:
+            one = group[rows[0]]
+            of_word = states[rows] @ self.p["w"][one].T + self.p["w0"][one]
+            out[rows] += of_word[np.arange(len(rows)), place[rows]] - np.log(np.exp(of_word).sum(axis=1))
         return out
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -82,19 +83,19 @@ class RecurrentModel:
         total = np.zeros(len(texts))
         state = np.zeros((len(texts), WIDTH), np.float32)
         last = np.full(len(texts), self.end)
-        for at in range(0, lengths[0] if len(texts) else 0, STEPS):
+        for at in range(0, lengths[0] if len(texts) else 0, SCORED_STEPS):
             active = int((lengths > at).sum())
-            window = np.full((active, STEPS), self.end)
+            window = np.full((active, SCORED_STEPS), self.end)
             for lane in range(active):
-                part = texts[order[lane]][at : at + STEPS]
+                part = texts[order[lane]][at : at + SCORED_STEPS]
                 window[lane, : len(part)] = part
             state, inputs, states = state[:active], last[:active], []
-            for t in range(STEPS):
+            for t in range(SCORED_STEPS):
                 state = self.step(inputs, state)[0]
                 states.append(state)
                 inputs = window[:, t]
             last = inputs
-            real = np.arange(STEPS)[None, :] < (lengths[:active] - at)[:, None]
+            real = np.arange(SCORED_STEPS)[None, :] < (lengths[:active] - at)[:, None]
             found = self.log_probabilities(np.stack(states, axis=1)[real], window[real])
             np.add.at(total, np.repeat(np.arange(active), real.sum(axis=1)), found)
         result = np.empty(len(texts))
