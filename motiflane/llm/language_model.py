@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motiflane.llm.recurrent import RecurrentModel
-from motiflane.llm.texts import WORD, ascii_lower, whole_text
+from motiflane.llm.texts import whole_text
 from motiflane.session import save_table
 from motiflane.sources.lines import read_table
 
@@ -32,7 +32,8 @@ FREQUENT = 20_000
 ROUND_SHARE = 0.04
 ROUNDS = 2
 MERGED_AT_ONCE = 16
-TEXTS_AT_ONCE = 1024
+TEXTS_AT_ONCE = 4096
+COUNTED_AT_ONCE = 1 << 18
 # Stands for the end of a text. Words have no blanks, so no word is equal to it.
 END = " "
 
@@ -43,9 +44,28 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """Saved rows ``word, c`` over all of ``texts``, with one END for each."""
-    words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), F.lit(0))
-    return save_table(texts.select(F.explode(F.concat(words, F.array(F.lit(END)))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("c")), "word_counts")
+    """Saved rows ``word, c`` over all of ``texts``, with one END for each.
+
+    Tasks add up their own words first, a bounded number of distinct ones at a time.
+    """
+
+    def rows(counts: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"word": pa.array([w.decode() for w in counts], pa.string()), "c": pa.array(counts.values(), pa.int64())})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            for text in batch.column("text"):
+                counts.update(text.as_py().encode().lower().split())
+                counts[END.encode()] += 1
+                if len(counts) >= COUNTED_AT_ONCE:
+                    yield rows(counts)
+                    counts.clear()
+        if counts:
+            yield rows(counts)
+
+    partial = texts.select("text").mapInArrow(count, "word string, c long")
+    return save_table(partial.groupBy("word").agg(F.sum("c").alias("c")), "word_counts")
 
 
 def _numbers(text: str, known: dict[str, int], other: int) -> np.ndarray:

@@ -11,16 +11,27 @@ import numpy as np
 WIDTH = 32
 STEPS = 16  # length of the windows that backpropagation is truncated to
 LANES = 64  # word streams trained side by side
-SCORED_STEPS = 64  # length of the windows that texts are scored in
+SCORED_AT_ONCE = 1 << 14  # words whose probabilities are worked out together when scoring
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (np.tanh(0.5 * x) + 1)
+    """In place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x = np.exp(x - x.max(axis=1, keepdims=True))
+    return x / x.sum(axis=1, keepdims=True)
+
+
+def _rows_by_value(values: np.ndarray) -> list[np.ndarray]:
+    """The row numbers of each distinct value."""
+    order = np.argsort(values, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(values[order])) + 1) if len(values) else []
 
 
 class RecurrentModel:
@@ -54,22 +65,29 @@ class RecurrentModel:
 
     def step(self, words: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The state after reading one word in each lane, and what its gradient needs."""
-        x = self.p["x"][words]
-        gates = _sigmoid(x[:, : 2 * WIDTH] + state @ self.p["u"])
+        x = self.p["x"].take(words, axis=0)
+        gates = state @ self.p["u"]
+        gates += x[:, : 2 * WIDTH]
+        gates = _sigmoid(gates)
         reset, update = gates[:, :WIDTH], gates[:, WIDTH:]
-        candidate = np.tanh(x[:, 2 * WIDTH :] + (reset * state) @ self.p["v"])
+        candidate = (reset * state) @ self.p["v"]
+        candidate += x[:, 2 * WIDTH :]
+        np.tanh(candidate, out=candidate)
         return state + update * (candidate - state), gates, candidate
 
     def log_probabilities(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Natural log probability of each word after its state, class by class."""
-        group, place = words // self.size, words % self.size
-        of_class = states @ self.p["c"] + self.p["c0"]
-        out = of_class[np.arange(len(words)), group] - np.log(np.exp(of_class).sum(axis=1))
-        order = np.argsort(group, kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(words) else []:
+        group, place = (words // self.size).astype(np.int16), words % self.size
+        ones = np.ones(max(self.size, self.p["c"].shape[1]), np.float32)
+
+        def chosen(logits: np.ndarray, column: np.ndarray) -> np.ndarray:
+            own = logits[np.arange(len(logits)), column]
+            return own - np.log(np.exp(logits, out=logits) @ ones[: logits.shape[1]])
+
+        out = chosen(states @ self.p["c"] + self.p["c0"], group)
+        for rows in _rows_by_value(group):
             one = group[rows[0]]
-            of_word = states[rows] @ self.p["w"][one].T + self.p["w0"][one]
-            out[rows] += of_word[np.arange(len(rows)), place[rows]] - np.log(np.exp(of_word).sum(axis=1))
+            out[rows] += chosen(states.take(rows, axis=0) @ self.p["w"][one].T + self.p["w0"][one], place[rows])
         return out
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -83,21 +101,25 @@ class RecurrentModel:
         total = np.zeros(len(texts))
         state = np.zeros((len(texts), WIDTH), np.float32)
         last = np.full(len(texts), self.end)
-        for at in range(0, lengths[0] if len(texts) else 0, SCORED_STEPS):
+        at = 0
+        while len(texts) and at < lengths[0]:
             active = int((lengths > at).sum())
-            window = np.full((active, SCORED_STEPS), self.end)
+            steps = min(-(-SCORED_AT_ONCE // active), int(lengths[0]) - at)
+            window = np.full((steps, active), self.end)
             for lane in range(active):
-                part = texts[order[lane]][at : at + SCORED_STEPS]
-                window[lane, : len(part)] = part
-            state, inputs, states = state[:active], last[:active], []
-            for t in range(SCORED_STEPS):
-                state = self.step(inputs, state)[0]
-                states.append(state)
-                inputs = window[:, t]
+                part = texts[order[lane]][at : at + steps]
+                window[: len(part), lane] = part
+            state, inputs = state[:active], last[:active]
+            states = np.empty((steps, active, WIDTH), np.float32)
+            for t in range(steps):
+                states[t] = state = self.step(inputs, state)[0]
+                inputs = window[t]
             last = inputs
-            real = np.arange(SCORED_STEPS)[None, :] < (lengths[:active] - at)[:, None]
-            found = self.log_probabilities(np.stack(states, axis=1)[real], window[real])
-            np.add.at(total, np.repeat(np.arange(active), real.sum(axis=1)), found)
+            real = np.arange(at, at + steps)[:, None] < lengths[:active]
+            found = np.zeros(real.shape)
+            found[real] = self.log_probabilities(states[real], window[real])
+            total[:active] += found.sum(axis=0)
+            at += steps
         result = np.empty(len(texts))
         result[order] = total
         return result
@@ -117,26 +139,35 @@ class RecurrentModel:
                 state, gates, candidate = self.step(x[:, t], before)
                 tape.append((before, gates, candidate, state))
             last = y[:, -1]
-            for k, g in self._slopes(x, y, tape).items():
+            slopes = self._slopes(x, y, tape)
+            read, g = slopes.pop("x")
+            seen["x"][read] += g * g
+            self.p["x"][read] -= rate * g / np.sqrt(seen["x"][read])
+            for k, g in slopes.items():
                 seen[k] += g * g
                 self.p[k] -= rate * g / np.sqrt(seen[k])
 
-    def _slopes(self, x: np.ndarray, y: np.ndarray, tape: list[tuple[np.ndarray, ...]]) -> dict[str, np.ndarray]:
+    def _slopes(self, x: np.ndarray, y: np.ndarray, tape: list[tuple[np.ndarray, ...]]) -> dict:
+        """Gradients by parameter; for ``x`` the words that were read, and their rows alone."""
         p, n = self.p, y.size
         h, words = np.stack([s[3] for s in tape], axis=1).reshape(n, WIDTH), y.reshape(-1)
-        group, place, row = words // self.size, words % self.size, np.arange(n)
-        e_class = np.exp(_log_softmax(h @ p["c"] + p["c0"]))
-        e_word = np.exp(_log_softmax(np.matmul(p["w"][group], h[:, :, None])[:, :, 0] + p["w0"][group]))
-        e_class[row, group] -= 1
-        e_word[row, place] -= 1
-        e_class, e_word = e_class / len(x), e_word / len(x)
-        g = {k: np.zeros_like(v) for k, v in p.items()}
+        group, place = words // self.size, words % self.size
+        g = {k: np.zeros_like(v) for k, v in p.items() if k != "x"}
+        e_class = _softmax(h @ p["c"] + p["c0"])
+        e_class[np.arange(n), group] -= 1
+        e_class /= len(x)
         g["c"], g["c0"] = h.T @ e_class, e_class.sum(axis=0)
-        np.add.at(g["w0"], group, e_word)
-        for one in np.unique(group):
-            g["w"][one] = e_word[group == one].T @ h[group == one]
-        back = (e_class @ p["c"].T + np.matmul(e_word[:, None, :], p["w"][group])[:, 0]).reshape(*y.shape, WIDTH)
+        back = e_class @ p["c"].T
+        for rows in _rows_by_value(group):
+            one, states = group[rows[0]], h[rows]
+            e_word = _softmax(states @ p["w"][one].T + p["w0"][one])
+            e_word[np.arange(len(rows)), place[rows]] -= 1
+            e_word /= len(x)
+            g["w"][one], g["w0"][one] = e_word.T @ states, e_word.sum(axis=0)
+            back[rows] += e_word @ p["w"][one]
+        back = back.reshape(*y.shape, WIDTH)
         carried = np.zeros((len(x), WIDTH), np.float32)
+        of_inputs = np.empty((*y.shape, 3 * WIDTH), np.float32)
         for t in range(y.shape[1] - 1, -1, -1):
             before, gates, candidate, _ = tape[t]
             reset, update = gates[:, :WIDTH], gates[:, WIDTH:]
@@ -146,6 +177,10 @@ class RecurrentModel:
             d_gates = np.concatenate([d_mixed * before, d * (candidate - before)], axis=1) * gates * (1 - gates)
             g["v"] += (reset * before).T @ d_candidate
             g["u"] += before.T @ d_gates
-            np.add.at(g["x"], x[:, t], np.concatenate([d_gates, d_candidate], axis=1))
+            of_inputs[:, t, : 2 * WIDTH], of_inputs[:, t, 2 * WIDTH :] = d_gates, d_candidate
             carried = (d * (1 - update) + d_mixed * reset + d_gates @ p["u"].T) * (x[:, t] != self.end)[:, None]
+        inputs = x.reshape(-1)
+        order = np.argsort(inputs, kind="stable")
+        read, first = np.unique(inputs[order], return_index=True)
+        g["x"] = read, np.add.reduceat(of_inputs.reshape(n, -1)[order], first, axis=0)
         return g
