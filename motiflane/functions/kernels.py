@@ -35,6 +35,11 @@ def motif_of_code(code: int, k: int) -> str:
     return "".join(reversed(out))
 
 
+def letters_of_code(code: int, k: int) -> np.ndarray:
+    """The ``k`` letters (0..3) of an integer code."""
+    return (code >> np.arange(2 * (k - 1), -1, -2)) & 3
+
+
 def code_of_motif(motif: str) -> int:
     """The integer code of a motif over ``a c g t``; -1 if it is not one."""
     code = 0
@@ -140,27 +145,30 @@ def seed_lines(
     offsets: np.ndarray,
     k: int,
     include_last: bool,
-    seed_offset: np.ndarray | None = None,
+    prefix: np.ndarray | None = None,
 ) -> np.ndarray:
     """Seed a ``(4**k, B)`` array with the windows of B lines.
 
-    Every clean window sets its cell to 0 (or to ``seed_offset`` of that window,
-    used by prefix sharding). A window with j letters outside the alphabet is at
+    With a ``prefix`` of letters, cells stand for the motifs that begin with it and
+    go on for ``k`` letters. Every clean window sets its cell to 0, or to its
+    mismatches with the prefix. A window with j letters outside the alphabet is at
     distance j + (mismatches elsewhere) from any motif, so it lowers the whole
     slab of cells that agree with it on its clean positions to j.
-    Lines with no window keep k+1 everywhere.
+    Lines with no window keep the motif length plus one everywhere.
     """
     B = len(offsets) - 1
     size = 4**k
-    d = np.full((size, B), k + 1, dtype=np.uint8)
-    starts, _, nw = window_starts(offsets, k, include_last)
+    q = 0 if prefix is None else len(prefix)
+    d = np.full((size, B), q + k + 1, dtype=np.uint8)
+    starts, _, nw = window_starts(offsets, q + k, include_last)
     if len(starts) == 0:
         return d
     line_of = np.repeat(np.arange(B), nw)
-    win = _window_matrix(letters, starts, k)
+    win = _window_matrix(letters, starts, q + k)
+    extra = (win[:, :q] != prefix).sum(axis=1) if q else None
+    win = win[:, q:]
     foreign = win == FOREIGN
     nforeign = foreign.sum(axis=1)
-    extra = seed_offset if seed_offset is not None else None
     clean = nforeign == 0
     if clean.any():
         codes = win[clean].astype(np.int64) @ _pow4(k)
@@ -210,8 +218,9 @@ def line_distance_sums(
     k: int,
     include_last: bool,
     batch: int = 64,
+    prefix: np.ndarray | None = None,
 ) -> np.ndarray:
-    """Sum over lines of the least window distance, for all 4**k motifs."""
+    """Sum over lines of the least window distance, for all 4**k motifs (that continue ``prefix``)."""
     total = np.zeros(4**k, dtype=np.int64)
     n = len(offsets) - 1
     if k >= 9:
@@ -219,7 +228,7 @@ def line_distance_sums(
     for lo in range(0, n, batch):
         hi = min(n, lo + batch)
         offs = offsets[lo : hi + 1]
-        d = seed_lines(letters, offs, k, include_last)
+        d = seed_lines(letters, offs, k, include_last, prefix)
         distance_transform(d, k)
         total += d.sum(axis=1, dtype=np.uint32 if hi - lo > 255 else np.uint16)
     return total

@@ -22,9 +22,10 @@ from pyspark.sql import types as T
 from motiflane.functions import kernels
 from motiflane.functions.expressions import check_k, motif_from_code
 
-# Largest k that the full distance transform handles; above it only the
-# consensus is searched, from chunked partial totals (see operators.large_k).
+# Letters whose 4^k totals one task holds at a time. Longer motifs are scored separately
+# for each choice of their first letters, so memory stays the same for every length.
 MAX_FULL_K = 10
+PREFIX = "_prefix"
 
 
 def default_partitions(df: DataFrame) -> int:
@@ -84,11 +85,12 @@ def _partial_scores_fn(by: list[str], sequence: str, k: int | None, include_last
                         yield emit(current, acc)
                     current = key
                     kk = k if k is not None else key[by.index(k_col)]
-                    acc = np.zeros(4**kk, dtype=np.int64)
+                    acc = np.zeros(4 ** min(kk, MAX_FULL_K), dtype=np.int64)
                 kk = k if k is not None else key[by.index(k_col)]
+                first = kernels.letters_of_code(key[by.index(PREFIX)], kk - MAX_FULL_K) if kk > MAX_FULL_K else None
                 inc = include_last if mode_col is None else bool(key[by.index(mode_col)])
                 pts, offs = kernels._concat_codepoints(seqs.slice(lo, hi - lo))
-                acc += kernels.line_distance_sums(kernels.letter_codes(pts), offs, kk, inc)
+                acc += kernels.line_distance_sums(kernels.letter_codes(pts), offs, min(kk, MAX_FULL_K), inc, prefix=first)
         if acc is not None:
             yield emit(current, acc)
 
@@ -109,13 +111,17 @@ def partial_scores(
     by = list(by)
     if k_col is None:
         check_k(k)
-        if k > MAX_FULL_K:
-            raise ValueError(f"scoring all 4^{k} motifs is not supported above k = {MAX_FULL_K}; use large_k_consensus")
     for c in (k_col, mode_col):
         if c is not None and c not in by:
             by.append(c)
     keep = by + [sequence] + [c for c in ("source_file", "line_no") if c in lines.columns and c not in by]
-    clustered = cluster_by_group(lines.select(*keep), by, num_partitions).select(*by, sequence)
+    lines = lines.select(*keep)
+    prefixed = k_col is not None or k > MAX_FULL_K
+    if prefixed:
+        n_first = F.greatest((F.col(k_col) if k_col else F.lit(k)) - MAX_FULL_K, F.lit(0))
+        lines = lines.withColumn(PREFIX, F.explode(F.sequence(F.lit(0).cast("long"), F.pow(F.lit(4), n_first).cast("long") - 1)))
+        by.append(PREFIX)
+    clustered = cluster_by_group(lines, by, num_partitions).select(*by, sequence)
     fields = [clustered.schema[c] for c in by]
     out_struct = T.StructType(fields + [T.StructField("code", T.LongType(), False), T.StructField("partial", T.LongType(), False)])
     out_schema = pa.schema(
@@ -123,7 +129,10 @@ def partial_scores(
         + [pa.field("code", pa.int64(), False), pa.field("partial", pa.int64(), False)]
     )
     fn = _partial_scores_fn(by, sequence, None if k_col else k, None if mode_col else include_last_window, k_col, mode_col, out_schema)
-    return clustered.mapInArrow(fn, out_struct)
+    parts = clustered.mapInArrow(fn, out_struct)
+    if prefixed:
+        parts = parts.withColumn("code", F.col(PREFIX) * 4**MAX_FULL_K + F.col("code")).drop(PREFIX)
+    return parts
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from motiflane.functions.expressions import code_from_motif
 from motiflane.functions.kernels import ALPHABET, MAX_K
 from motiflane.operators.align import best_alignment, matched_text
-from motiflane.operators.scoring import MAX_FULL_K, consensus, score_motifs
+from motiflane.operators.scoring import consensus, score_motifs
 from motiflane.plans.common import join_small
 from motiflane.plans.requests import resolved_requests
 from motiflane.session import materialize, scratch_path
@@ -126,7 +126,7 @@ def _run_requests(spark: SparkSession, base: str) -> DataFrame:
 
 def _fresh_scores(lines: DataFrame, groups: DataFrame) -> DataFrame:
     """Totals of every candidate for each (collection, k, window mode) in ``groups``."""
-    groups = materialize(groups.where(F.col("k").between(1, MAX_FULL_K)).distinct())
+    groups = materialize(groups.where(F.col("k").between(1, MAX_K)).distinct())
     paired = join_small(lines, groups, ["collection"])
     return score_motifs(paired, None, by=["collection"], k_col="k", mode_col="include_last")
 
