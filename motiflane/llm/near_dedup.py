@@ -14,6 +14,8 @@ compared that the links found so far do not yet connect.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ BAND_VALUES = 4
 ROWS_PER_BATCH = 256
 SLICE = 1 << 13  # shingles hashed at a time, which bounds memory for long texts
 CACHED_WORDS = 1 << 19
+PARITY_BITS = 1024
 
 _rng = np.random.default_rng(20240501)
 _FACTORS = _rng.integers(0, 2**63, BANDS * BAND_VALUES // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -76,8 +79,18 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return keys
 
 
+def cell_parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of PARITY_BITS cells of the hash space holds an odd number of shingles, as 64-bit words.
+
+    A shingle that only one of two sets has turns one bit, so the bits in which two sets
+    differ are never more than the shingles in which they do.
+    """
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def sign_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Saved rows ``doc_id, n_shingles, set_key, bands, shingles`` of every document.
+    """Saved rows ``doc_id, n_shingles, set_key, bands, parity, shingles`` of every document.
 
     Words are separated by ASCII blanks, with A-Z in lower case. ``set_key`` identifies the
     shingle set. ``shingles`` keeps 32 bits of each hash, enough to intersect two sets.
@@ -88,13 +101,14 @@ def sign_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataF
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_PER_BATCH):
                 part = batch.slice(at, ROWS_PER_BATCH)
-                sizes, keys, bands, sets = [], [], [], []
+                sizes, keys, bands, parity, sets = [], [], [], [], []
                 for text in part.column("text").to_pylist():
                     words = (text or "").encode().lower().split()
                     hashes = shingle_hashes(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)), shingle_words)
                     sizes.append(len(hashes))
                     keys.append(xxhash.xxh3_128_digest(hashes.tobytes()))
                     bands.append(band_keys(hashes).view(np.int64) if len(hashes) else [])
+                    parity.append(cell_parity(hashes))
                     sets.append((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32))
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -102,11 +116,12 @@ def sign_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataF
                         "n_shingles": pa.array(sizes, pa.int64()),
                         "set_key": pa.array(keys, pa.binary()),
                         "bands": pa.array(bands, pa.list_(pa.int64())),
+                        "parity": pa.array(parity, pa.list_(pa.int64())),
                         "shingles": pa.array(sets, pa.list_(pa.int32())),
                     }
                 )
 
-    schema = "doc_id long, n_shingles long, set_key binary, bands array<long>, shingles array<int>"
+    schema = "doc_id long, n_shingles long, set_key binary, bands array<long>, parity array<long>, shingles array<int>"
     return save_table(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, schema), "signed_documents")
 
 
@@ -147,9 +162,9 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def pairs_across(placed: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of a bucket that lie in different components and may still be linked.
 
-    Many texts around one original share buckets without being alike enough. Each of them
-    has shingles that no other candidate has; those can't be shared, which bounds the
-    likeness of a pair and rules nearly all such pairs out before they are made.
+    Many texts around one original share buckets without being alike enough. Two bounds on
+    what a pair can share rule nearly all such pairs out before they are made: shingles that
+    no other candidate has, and the cells in which the parity of the two sets differs.
     """
     parts = save_table(
         placed.select("bucket", "node", "n").join(components, "node", "left").withColumn("component", F.coalesce("component", "node")),
@@ -166,27 +181,41 @@ def pairs_across(placed: DataFrame, components: DataFrame, sets: DataFrame, perc
         .groupBy("node")
         .agg(F.count(F.lit(1)).alias("own"))
     )
+    # Plain columns compare several times faster in a join than elements of an array.
+    parity = [f"parity{i}" for i in range(PARITY_BITS // 64)]
     hopeful = save_table(
         open_parts.join(own, "node", "left")
         .withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
         .where(100 * F.col("common") >= percent * F.col("n"))
-        .select("bucket", "component", "node", "n", "common"),
+        .join(sets.select("node", "parity"), "node")
+        .select("bucket", "component", "node", "n", "common", *[F.get("parity", F.lit(i)).alias(p) for i, p in enumerate(parity)]),
         "hopeful_members",
     )
 
     def may_link(a: str, b: str) -> Column:
-        shared = F.least(f"common_{a}", f"common_{b}")
-        return 100 * shared >= percent * (F.col(f"n_{a}") + F.col(f"n_{b}") - shared)
+        both = F.col(f"n_{a}") + F.col(f"n_{b}")
+        bits = (F.bit_count(F.col(f"{p}_{a}").bitwiseXOR(F.col(f"{p}_{b}"))) for p in parity)
+        apart = F.coalesce(reduce(add, bits), F.lit(0))
+        # Likeness is enough when (100 + percent) * shared >= percent * both; 2 * shared is both - apart.
+        by_common = (100 + percent) * F.least(f"common_{a}", f"common_{b}") >= percent * both
+        return by_common & ((100 + percent) * (both - apart) >= 2 * percent * both)
 
     def named(df: DataFrame, side: str) -> DataFrame:
         return df.withColumnsRenamed({c: f"{c}_{side}" for c in df.columns if c != "bucket"})
 
     # First whole components of a bucket by their most favourable values, then their members.
-    best = hopeful.groupBy("bucket", "component").agg(F.min("n").alias("n"), F.max("common").alias("common"))
+    # Only a component with one member there has a parity. The smaller component comes first.
+    best = hopeful.groupBy("bucket", "component").agg(
+        F.min("n").alias("n"),
+        F.max("common").alias("common"),
+        F.count(F.lit(1)).alias("members"),
+        *[F.when(F.count(F.lit(1)) == 1, F.first(p)).alias(p) for p in parity],
+    )
     apart = (
         named(best, "a")
         .join(named(best, "b"), "bucket")
-        .where((F.col("component_a") < F.col("component_b")) & may_link("a", "b"))
+        .where("members_a < members_b or (members_a = members_b and component_a < component_b)")
+        .where(may_link("a", "b"))
         .select("bucket", "component_a", "component_b")
     )
     return (
@@ -212,7 +241,7 @@ def find_links(signed: DataFrame, percent: int = PERCENT) -> tuple[DataFrame, Da
     shared = places.groupBy("bucket").agg(F.min(F.struct("node", "n")).alias("leader"), F.count(F.lit(1)).alias("members")).where("members > 1")
     placed = save_table(places.join(shared, "bucket"), "band_buckets")
     sets = save_table(
-        some.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "shingles").join(placed.select("node").distinct(), "node", "left_semi"),
+        some.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "parity", "shingles").join(placed.select("node").distinct(), "node", "left_semi"),
         "candidate_sets",
     )
     near_size = 100 * F.least("n", "leader.n") >= percent * F.greatest("n", "leader.n")

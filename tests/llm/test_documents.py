@@ -73,6 +73,33 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {i: (len(s), least[i], least[i] == i) for i, s in sets.items()}
 
 
+def test_edits_of_one_original_equal_brute_force(spark):
+    rng, original = random.Random(7), words(5, 240).split()
+    family = []
+    for i in range(60):
+        edited = list(original)
+        for at in rng.sample(range(len(edited)), rng.randrange(1, 12)):
+            edited[at] = f"edit{rng.randrange(50)}"
+        family.append(edited)
+    sets = [{tuple(w[j : j + 3]) for j in range(len(w) - 2)} for w in family]
+    reach = list(range(len(sets)))
+    links = [(a, b) for a in reach for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in links:
+            reach[a] = reach[b] = min(reach[a], reach[b])
+    assert links and len(set(reach)) > 10
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(family)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_dedup.group_near_duplicates(table, 3, 85).collect()} == dict(enumerate(reach))
+
+
+def test_parity_differs_in_no_more_bits_than_shingles():
+    rng = np.random.default_rng(3)
+    for n in (0, 1, 40, 5000):
+        a, b = (np.unique(rng.integers(0, 3 * n + 1, n).astype(np.uint64)) for _ in range(2))
+        bits = sum(int(x).bit_count() for x in (near_dedup.cell_parity(a) ^ near_dedup.cell_parity(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))
+
+
 def test_mix_comes_near_its_targets(docs):
     rows = source_mixing.words_taken(docs, block_words=16).collect()
     assert all(r.taken <= 3 * r.size for r in rows)
