@@ -8,7 +8,9 @@ their full shingle sets.
 Large groups of similar texts would give a square number of candidate pairs. Documents
 with the same shingles are therefore one node from the start, each band bucket first
 compares its members with one leader only, and after that just those pairs of a bucket are
-compared that the links found so far do not yet connect.
+compared that the links found so far do not yet connect. The leader is the member that meets
+most others over all its buckets: of the copies of one original, that is the least edited,
+which links to all that any other would link to.
 """
 
 from __future__ import annotations
@@ -238,8 +240,11 @@ def find_links(signed: DataFrame, percent: int = PERCENT) -> tuple[DataFrame, Da
         .select("bucket", F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"))
         .distinct()
     )
-    shared = places.groupBy("bucket").agg(F.min(F.struct("node", "n")).alias("leader"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    placed = save_table(places.join(shared, "bucket"), "band_buckets")
+    members = places.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    met = save_table(places.join(members, "bucket"), "band_buckets")
+    placed = met.join(met.groupBy("node").agg(F.sum("members").alias("met")), "node")
+    leaders = placed.groupBy("bucket").agg(F.max(F.struct("met", "node", "n")).alias("leader"))
+    placed = save_table(placed.join(leaders, "bucket").select("bucket", "node", "n", "leader"), "led_buckets")
     sets = save_table(
         some.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "parity", "shingles").join(placed.select("node").distinct(), "node", "left_semi"),
         "candidate_sets",
@@ -260,7 +265,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     Reads ``doc_id`` and ``text``; other columns are ignored. A text without words is linked
     with nothing and kept. Rows that repeat a ``doc_id`` count as one document. A row without
     ``doc_id`` joins the group of the documents with its shingles; alone, it is kept with a
-    NULL ``component_id``. An empty table gives an empty result.
+    NULL ``component_id``. Ids must be whole numbers. An empty table gives an empty result.
     """
     signed = sign_documents(docs, shingle_words)
     classes, components = find_links(signed, percent)
