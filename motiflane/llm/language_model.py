@@ -13,6 +13,7 @@ from __future__ import annotations
 import pickle
 from collections import Counter
 from collections.abc import Iterator
+from copy import deepcopy
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,7 @@ from motiflane.sources.lines import read_table
 VOCABULARY = 2000
 # Frequent words whose counts every task holds.
 FREQUENT = 20_000
-# Share of the training documents in each round of training, and the number of rounds.
-ROUND_SHARE = 0.04
+# Each round trains on its part of the documents, starting from the average of the one before.
 ROUNDS = 2
 MERGED_AT_ONCE = 16
 TEXTS_AT_ONCE = 4096
@@ -74,7 +74,7 @@ def _numbers(text: str, known: dict[str, int], other: int) -> np.ndarray:
 
 
 def train_model(texts: DataFrame, words: list[tuple[str, int]], rest: int) -> tuple[RecurrentModel, dict[bytes, int]]:
-    """Train on shares of ``texts``; ``words`` are the vocabulary with counts, ``rest`` counts all others."""
+    """Train on all of ``texts``; ``words`` are the vocabulary with counts, ``rest`` counts all others."""
     known = {word.encode(): i for i, (word, _) in enumerate(words)}
     other = len(known)
     model = RecurrentModel(np.array([c for _, c in words] + [rest], float), known[END.encode()])
@@ -82,7 +82,8 @@ def train_model(texts: DataFrame, words: list[tuple[str, int]], rest: int) -> tu
 
     def learn(start):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            copy, used, waiting, held = start.value, 0, [], 0
+            # Later tasks of this worker get the same broadcast object, so it is never trained itself.
+            copy, used, waiting, held = deepcopy(start.value), 0, [], 0
             for batch in batches:
                 for text in batch.column("text"):
                     waiting.append(_numbers(text.as_py(), known, other))
@@ -108,9 +109,8 @@ def train_model(texts: DataFrame, words: list[tuple[str, int]], rest: int) -> tu
             mean = {k: (v / weight).astype(np.float32) for k, v in total.items()}
             yield pa.RecordBatch.from_pydict({"weight": [weight], "model": pa.array([pickle.dumps(mean)], pa.binary())})
 
-    place = F.pmod(F.xxhash64("text"), F.lit(10_000)) / 10_000
     for turn in range(ROUNDS):
-        share = texts.where((place >= turn * ROUND_SHARE) & (place < (turn + 1) * ROUND_SHARE)).select("text")
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).select("text")
         copies = save_table(share.mapInArrow(learn(texts.sparkSession.sparkContext.broadcast(model)), schema), "trained_models")
         left = copies.count()
         while left > 1:

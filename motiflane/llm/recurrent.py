@@ -10,7 +10,7 @@ import numpy as np
 
 WIDTH = 32
 STEPS = 16  # length of the windows that backpropagation is truncated to
-LANES = 64  # word streams trained side by side
+LANES = 256  # word streams trained side by side
 SCORED_AT_ONCE = 1 << 14  # words whose probabilities are worked out together when scoring
 
 
@@ -126,7 +126,7 @@ class RecurrentModel:
 
     def train(self, stream: np.ndarray, rate: float = 0.05) -> None:
         """One pass over a stream of texts, by backpropagation through windows of STEPS words (Adagrad)."""
-        lanes = max(1, min(LANES, len(stream) // (4 * STEPS)))
+        lanes = max(1, min(LANES, len(stream) // (64 * STEPS)))  # few words train in few lanes, for more steps
         columns = stream[: len(stream) // lanes * lanes].reshape(lanes, -1)
         seen = {k: np.full_like(v, 0.1) for k, v in self.p.items()}
         state, last = np.zeros((lanes, WIDTH), np.float32), np.full(lanes, self.end)
