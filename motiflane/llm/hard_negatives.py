@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motiflane.llm.vectors import matrix, meet_blocks, pack_blocks, scale_vectors
+from motiflane.session import save_table
 
 SCALE = 256
 ANCHOR_STEP = 100
@@ -133,7 +134,7 @@ def mine_negatives(
     order = Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id")
     best = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= positives)
     listed = best.groupBy("anchor_id").agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
-    asking = anchors.join(listed, F.col("vec_id") == F.col("anchor_id")).drop("anchor_id")
+    asking = save_table(anchors.join(listed, F.col("vec_id") == F.col("anchor_id")).drop("anchor_id"), "anchors")
     found = meet_blocks(
         pack_blocks(asking, ANCHOR_ROWS, block_of),
         rows,

@@ -78,7 +78,8 @@ def best_cut(good: np.ndarray, bad: np.ndarray) -> float:
 def resample(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, seed: int = 0) -> DataFrame:
     """Which documents a quality sample keeps: ``doc_id, log_weight, kept``, one row per input row.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad). At most ``labelled`` of them,
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); a document labelled twice has
+    the lesser label. At most ``labelled`` of them,
     chosen by hash, are used: half of the good ones teach the target model, the other half
     of all tell how many documents to keep, namely as many as weigh more than the cut that
     parts good from bad best. The model of all text counts every document. Columns other
@@ -88,8 +89,10 @@ def resample(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, seed:
     order = F.xxhash64(F.lit(seed), "doc_id")
     sample = (
         labels.where("doc_id is not null and quality is not null")
+        .groupBy("doc_id")
+        .agg(F.min("quality").alias("quality"))
         .select(F.col("doc_id").alias("labelled_id"), "quality", (F.pmod(order, F.lit(2)) == 0).alias("teaches"))
-        .orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id")
+        .orderBy(F.xxhash64(F.lit(seed + 1), "labelled_id"), "labelled_id")
         .limit(labelled)
     )
     known = F.broadcast(save_table(sample, "labelled_documents"))
