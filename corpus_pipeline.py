@@ -2,6 +2,9 @@
 
 Every stage takes the documents that the one before it kept. All but the last return them
 with the columns that they came with.
+
+Stages decide on rows, not on ids: rows that repeat a ``doc_id``, or have none, are documents
+of their own. A NULL text counts as empty. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -18,25 +21,41 @@ from motiflane.session import save_table
 from motiflane.sources.lines import read_table
 
 
-def keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id has ``kept`` in ``decisions``; NULL matches NULL."""
-    kept = decisions.where("kept").select(F.struct("doc_id").alias("kept_id"))
-    return docs.join(kept, F.struct(docs["doc_id"]) == kept["kept_id"], "left_semi")
+# Name of the row number that a stage adds; documents have no column of this name.
+ROW = "corpus_pipeline_row"
+
+
+def number_rows(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with a number for each row, and the same rows with that number as ``doc_id``.
+
+    Documents come from files, whose rows Spark numbers alike on every read.
+    """
+    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    return rows, rows.withColumn("doc_id", F.col(ROW)).drop(ROW)
+
+
+def keep(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The numbered rows that ``decisions`` keeps, without their numbers."""
+    return rows.join(decisions.where("kept").select(F.col("doc_id").alias(ROW)), ROW, "left_semi").drop(ROW)
 
 
 def choose_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality sample leaves out."""
-    return keep(docs, resample(docs, read_table(spark, sf_dir, "labels")))
+    rows, numbered = number_rows(docs)
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
+    return keep(rows, resample(numbered, rows.select("doc_id", ROW).join(labels, "doc_id").select(F.col(ROW).alias("doc_id"), "quality")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return keep(docs, find_equal_texts(docs))
+    """Keep one document of each text, the last in the table."""
+    rows, numbered = number_rows(docs)
+    return keep(rows, find_equal_texts(numbered))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return keep(docs, group_near_duplicates(docs))
+    """Keep one document of each group of near duplicates, the first in the table."""
+    rows, numbered = number_rows(docs)
+    return keep(rows, group_near_duplicates(numbered))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,11 +63,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document appears as often as the mix takes its words, rounded to whole documents.
     """
+    rows, numbered = number_rows(docs)
     times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    taken = words_taken(docs).select(F.struct("doc_id").alias("taken_id"), times.alias("times")).where("times > 0")
-    taken = taken.groupBy("taken_id").agg(F.max("times").alias("times"))
-    mixed = docs.join(taken, F.struct(docs["doc_id"]) == taken["taken_id"])
-    return mixed.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), taken["times"]))).drop("col")
+    taken = words_taken(numbered).select(F.col("doc_id").alias(ROW), F.explode(F.array_repeat(F.lit(1), times)).alias("time"))
+    return rows.join(taken.select(ROW), ROW).drop(ROW)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
