@@ -13,6 +13,8 @@ are therefore broken by the smaller code.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -179,39 +181,32 @@ def seed_lines(
         else:
             vals = extra[clean].astype(np.uint8)
             np.minimum.at(flat, idx, vals)
-    dirty = np.nonzero(~clean)[0]
-    if len(dirty):
-        # Rare path: group the dirty windows of each line by which positions are foreign.
-        shape = (4,) * k
-        for b in np.unique(line_of[dirty]):
-            sel = dirty[line_of[dirty] == b]
-            col = d[:, b].reshape(shape).copy()
-            masks = foreign[sel]
-            keys = np.packbits(masks, axis=1, bitorder="little")
-            keyints = np.zeros(len(sel), dtype=np.int64)
-            for byte in range(keys.shape[1]):
-                keyints |= keys[:, byte].astype(np.int64) << (8 * byte)
-            for key in np.unique(keyints):
-                rows = sel[keyints == key]
-                mask = foreign[rows[0]]
-                j = int(mask.sum())
-                clean_axes = np.nonzero(~mask)[0]
-                sub = np.full((4,) * len(clean_axes), 255, dtype=np.uint8)
-                vals = np.full(len(rows), j, dtype=np.int64)
-                if extra is not None:
-                    vals = vals + extra[rows]
-                vals = np.minimum(vals, 255).astype(np.uint8)
-                if len(clean_axes):
-                    sub_idx = tuple(win[rows][:, a].astype(np.intp) for a in clean_axes)
-                    np.minimum.at(sub, sub_idx, vals)
-                else:
-                    sub = np.array(vals.min(), dtype=np.uint8)
-                bshape = [4 if not mask[a] else 1 for a in range(k)]
-                np.minimum(col, sub.reshape(bshape), out=col)
-            d[:, b] = col.reshape(-1)
+    # Windows that are foreign in the same places are put in together, for all lines at once.
+    places = foreign @ (1 << np.arange(k))
+    grid = d.reshape((4,) * k + (B,))
+    for key in np.unique(places[~clean]):
+        rows = np.flatnonzero(places == key)
+        kept = np.flatnonzero(~foreign[rows[0]])
+        slab = np.full((4 ** len(kept), B), 255, dtype=np.uint8)
+        codes = win[rows][:, kept].astype(np.int64) @ _pow4(len(kept))
+        if extra is None:
+            slab[codes, line_of[rows]] = k - len(kept)
+        else:
+            np.minimum.at(slab, (codes, line_of[rows]), (extra[rows] + k - len(kept)).astype(np.uint8))
+        np.minimum(grid, slab.reshape([4 if a in kept else 1 for a in range(k)] + [B]), out=grid)
     return d
 
 
+def lines_by_foreign(letters: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The lines in two parts, without and with letters outside the alphabet, as letters and offsets."""
+    lengths = np.diff(offsets)
+    before = np.concatenate([[0], np.cumsum(letters == FOREIGN)])
+    foreign = before[offsets[1:]] > before[offsets[:-1]]
+    for part in (~foreign, foreign):
+        if part.any():
+            yield letters[np.repeat(part, lengths)], np.concatenate([[0], np.cumsum(lengths[part])])
+
+
 def line_distance_sums(
     letters: np.ndarray,
     offsets: np.ndarray,
@@ -222,18 +217,38 @@ def line_distance_sums(
 ) -> np.ndarray:
     """Sum over lines of the least window distance, for all 4**k motifs (that continue ``prefix``)."""
     total = np.zeros(4**k, dtype=np.int64)
-    n = len(offsets) - 1
     if k >= 9:
         batch = max(1, min(batch, 2 ** 22 // 4**k))
-    for lo in range(0, n, batch):
-        hi = min(n, lo + batch)
-        offs = offsets[lo : hi + 1]
-        d = seed_lines(letters, offs, k, include_last, prefix)
-        distance_transform(d, k)
-        total += d.sum(axis=1, dtype=np.uint32 if hi - lo > 255 else np.uint16)
+    # Each pattern of foreign places costs a pass over a batch, so lines that have them share batches.
+    for part, starts in lines_by_foreign(letters, offsets):
+        n = len(starts) - 1
+        for lo in range(0, n, batch):
+            hi = min(n, lo + batch)
+            d = seed_lines(part, starts[lo : hi + 1], k, include_last, prefix)
+            distance_transform(d, k)
+            total += d.sum(axis=1, dtype=np.uint32 if hi - lo > 255 else np.uint16)
     return total
 
 
+def near_line_counts(letters: np.ndarray, offsets: np.ndarray, k: int, include_last: bool) -> np.ndarray:
+    """For all 4**k motifs, the number of lines with a window that differs in at most one place."""
+    starts, _, nw = window_starts(offsets, k, include_last)
+    line_of = np.repeat(np.arange(len(nw)), nw)
+    win = _window_matrix(letters, starts, k)
+    foreign = (win == FOREIGN).sum(axis=1)
+    powers = _pow4(k)
+    found = []
+    for place in range(k):
+        # All four letters at one place; the others have to be clean.
+        rows = np.flatnonzero(foreign == (win[:, place] == FOREIGN))
+        others = win[rows].astype(np.int64)
+        others[:, place] = 0
+        codes = (others @ powers)[:, None] + np.arange(4) * powers[place]
+        found.append((line_of[rows][:, None] * 4**k + codes).ravel())
+    once = np.unique(np.concatenate(found))
+    return np.bincount(once % 4**k, minlength=4**k)
+
+
 def best_alignment(
     points: np.ndarray,
     offsets: np.ndarray,

@@ -58,7 +58,7 @@ def _group_runs(keys: list[tuple]) -> list[tuple[int, int]]:
     return runs
 
 
-def _partial_scores_fn(by: list[str], sequence: str, k: int | None, include_last: bool | None, k_col: str | None, mode_col: str | None, out_schema: pa.Schema):
+def _partial_scores_fn(by: list[str], sequence: str, k: int | None, include_last: bool | None, k_col: str | None, mode_col: str | None, out_schema: pa.Schema, near: bool):
     def emit(key: tuple, acc: np.ndarray) -> pa.RecordBatch:
         size = len(acc)
         cols = [pa.repeat(pa.scalar(v, type=out_schema.field(i).type), size) for i, v in enumerate(key)]
@@ -90,7 +90,10 @@ def _partial_scores_fn(by: list[str], sequence: str, k: int | None, include_last
                 first = kernels.letters_of_code(key[by.index(PREFIX)], kk - MAX_FULL_K) if kk > MAX_FULL_K else None
                 inc = include_last if mode_col is None else bool(key[by.index(mode_col)])
                 pts, offs = kernels._concat_codepoints(seqs.slice(lo, hi - lo))
-                acc += kernels.line_distance_sums(kernels.letter_codes(pts), offs, min(kk, MAX_FULL_K), inc, prefix=first)
+                if near:
+                    acc += kernels.near_line_counts(kernels.letter_codes(pts), offs, kk, inc)
+                else:
+                    acc += kernels.line_distance_sums(kernels.letter_codes(pts), offs, min(kk, MAX_FULL_K), inc, prefix=first)
         if acc is not None:
             yield emit(current, acc)
 
@@ -106,8 +109,12 @@ def partial_scores(
     num_partitions: int | None = None,
     k_col: str | None = None,
     mode_col: str | None = None,
+    near: bool = False,
 ) -> DataFrame:
-    """Per task and group, the summed least distances of all 4^k motifs (unsummed across tasks)."""
+    """Per task and group, the summed least distances of all 4^k motifs (unsummed across tasks).
+
+    With ``near``, lines within distance 1 of each motif are counted instead (k up to 10).
+    """
     by = list(by)
     if k_col is None:
         check_k(k)
@@ -128,7 +135,7 @@ def partial_scores(
         [pa.field(f.name, _arrow_type(f.dataType)) for f in fields]
         + [pa.field("code", pa.int64(), False), pa.field("partial", pa.int64(), False)]
     )
-    fn = _partial_scores_fn(by, sequence, None if k_col else k, None if mode_col else include_last_window, k_col, mode_col, out_schema)
+    fn = _partial_scores_fn(by, sequence, None if k_col else k, None if mode_col else include_last_window, k_col, mode_col, out_schema, near)
     parts = clustered.mapInArrow(fn, out_struct)
     if prefixed:
         parts = parts.withColumn("code", F.col(PREFIX) * 4**MAX_FULL_K + F.col("code")).drop(PREFIX)
