@@ -17,9 +17,11 @@ from motiflane.functions.kernels import ALPHABET, MAX_K
 from motiflane.operators.align import best_alignment, matched_text
 from motiflane.operators.scoring import consensus, score_motifs
 from motiflane.plans.common import join_small
-from motiflane.plans.requests import resolved_requests
-from motiflane.session import materialize, scratch_path
+from motiflane.operators.running import add_row_number
+from motiflane.plans.requests import DEFAULT_K, one_per_folder, resolved_requests, score_outputs
+from motiflane.session import materialize, save_table, scratch_path
 from motiflane.sources.lines import read_table, search_lines
+from motiflane.sources.text_files import report_line, write_text_folders
 
 INTEGER = r"^[+-]?[0-9]+\z"
 
@@ -88,10 +90,11 @@ def consensus_from_saved_scores(spark: SparkSession, base: str, output: str | No
 def score_file_audit(spark: SparkSession, base: str) -> DataFrame:
     """Completeness and damage of every run's saved score files.
 
-    ``expected`` is 4^k, and NULL where k is missing or 4^k passes a 64-bit integer.
+    A request without a length has the default one. ``expected`` is 4^k, and NULL for a run
+    without a request or with a length that no search may have.
     """
     parsed = parse_score_lines(read_table(spark, base, "score_lines"))
-    req = read_table(spark, base, "search_requests").select(F.col("request_id").alias("run_id"), F.col("motif_length").alias("k"))
+    req = read_table(spark, base, "search_requests").select(F.col("request_id").alias("run_id"), F.coalesce("motif_length", F.lit(DEFAULT_K)).alias("k"))
     per_run = parsed.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(F.col("malformed").cast("long")).alias("n_malformed"),
@@ -104,7 +107,7 @@ def score_file_audit(spark: SparkSession, base: str) -> DataFrame:
     )
     m = motifs.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_distinct_motifs"), F.sum(F.col("_valid").cast("long")).alias("_n_valid"))
     out = per_run.join(m, "run_id", "left").join(req, "run_id", "left")
-    expected = F.when(F.col("k") <= 31, F.pow(F.lit(4), F.col("k")).cast("long"))
+    expected = F.when(F.col("k").between(1, MAX_K), F.pow(F.lit(4), F.col("k")).cast("long"))
     n_distinct = F.coalesce(F.col("n_distinct_motifs"), F.lit(0)).cast("long")
     complete = (
         (F.col("n_malformed") == 0)
@@ -152,7 +155,8 @@ def compare_saved_scores(spark: SparkSession, base: str) -> DataFrame:
 def report_from_saved_consensus(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Third stage after a stop: align each run's saved consensus with its collection's lines.
 
-    Reports are written under each request's output path (below ``root``).
+    Reports are written as text to each request's output path (below ``root``). An output
+    that stands there stays, and of runs that share a path the first one fills it.
     """
     cons = saved_consensus(parse_score_lines(read_table(spark, base, "score_lines"))).where(F.col("status") == "ok")
     runs = materialize(cons.join(_run_requests(spark, base), "run_id").select("run_id", "collection", "include_last", "motif", "total_distance", "output_path"))
@@ -163,16 +167,20 @@ def report_from_saved_consensus(spark: SparkSession, base: str, root: str | None
         "run_id", "output_path", "source_file", "line_no", "motif", "sequence", "total_distance",
         F.col("_al.min_distance").alias("min_distance"), F.col("_al.alignment_index").alias("alignment_index"),
     ).withColumn("matched", matched_text("sequence", "alignment_index", F.length("motif")))
-    rep = rep.select("run_id", "output_path", "source_file", "line_no", "motif", "matched", "min_distance", "alignment_index", "total_distance")
-    target = root or scratch_path(spark, "saved_reports")
-    rep.write.mode("errorifexists").partitionBy("output_path").parquet(target)
-    return spark.read.parquet(target).select("run_id", "source_file", "line_no", "motif", "matched", "min_distance", "alignment_index", "total_distance")
+    rep = save_table(rep.drop("sequence"), "saved_reports")
+    writers = materialize(one_per_folder(runs.select("run_id", "output_path"), "output_path", ["run_id"]))
+    numbered = add_row_number(rep.join(writers.select("run_id"), "run_id"), ["source_file", "line_no"], ["run_id"], "sequence_id")
+    written = numbered.select(F.col("output_path").alias("folder"), "sequence_id", report_line().alias("value"))
+    write_text_folders(written, [r.output_path for r in writers.collect()], root or scratch_path(spark, "saved_reports"), ["sequence_id"])
+    return rep.select("run_id", "source_file", "line_no", "motif", "matched", "min_distance", "alignment_index", "total_distance")
 
 
 def resume_search_runs(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Restart stopped runs: reuse complete saved scores, rescore the others, give each run's consensus.
 
-    Score and consensus files are rewritten only for recomputed runs.
+    Score and consensus files are rewritten, in the run's intermediate path below ``root``,
+    only for recomputed runs; older files there are moved aside. A path that a complete run
+    shares is left alone, and of recomputed runs that share one the first fills it.
     """
     parsed = parse_score_lines(read_table(spark, base, "score_lines"))
     runs = _run_requests(spark, base)
@@ -197,13 +205,10 @@ def resume_search_runs(spark: SparkSession, base: str, root: str | None = None)
     recomputed = todo.join(best, ["collection", "k", "include_last"], "left").select("run_id", "intermediate_path", "collection", "k", "include_last", "motif", "total_distance")
     recomputed = materialize(recomputed)
     target = root or scratch_path(spark, "resumed_runs")
-    rewrite = fresh.join(recomputed.select("run_id", "intermediate_path", "collection", "k", "include_last"), ["collection", "k", "include_last"])
-    rewrite.select("intermediate_path", "motif", F.concat_ws("\t", "motif", F.col("total_distance").cast("string")).alias("value")).orderBy(
-        "intermediate_path", "motif"
-    ).select("intermediate_path", "value").write.mode("errorifexists").partitionBy("intermediate_path").text(posixpath.join(target, "totalHammingDistancePath"))
-    recomputed.where(F.col("motif").isNotNull()).select(
-        "intermediate_path", F.concat_ws("\t", "motif", F.col("total_distance").cast("string")).alias("value")
-    ).write.mode("errorifexists").partitionBy("intermediate_path").text(posixpath.join(target, "consensusString"))
+    writers = one_per_folder(st.select("run_id", "source", "intermediate_path"), "intermediate_path", [F.desc("source"), "run_id"])
+    mine = recomputed.join(writers.where("source = 'recomputed'").select("run_id"), "run_id", "left_semi")
+    for lines in score_outputs(mine, fresh):
+        write_text_folders(lines, [r.folder for r in lines.select("folder").distinct().collect()], target, ["motif"], replace=True)
     out = saved.select("run_id", F.lit("saved").alias("source"), "motif", "total_distance").unionByName(
         recomputed.select("run_id", F.lit("recomputed").alias("source"), "motif", "total_distance")
     )
