@@ -24,9 +24,9 @@ MAX_REPEATS = 3
 BLOCK_WORDS = 256
 SHARDS = 64
 
-# Step of the block permutation: a prime, so it shares no factor with a source's
-# number of blocks unless that is a multiple of it.
-STEP = 15_485_863
+# Steps of the block permutation. Both are primes, so the first shares no factor with a
+# source's number of blocks unless that is a multiple of it; then the second is taken.
+STEPS = (15_485_863, 32_452_843)
 # Draws are made in runs of this many, so that one large source is drawn by many tasks.
 RUN = 1 << 14
 
@@ -91,11 +91,12 @@ def draw_blocks(sources: DataFrame, block_words: int = BLOCK_WORDS, shards: int
     first = F.col("run") * RUN
     draws = runs.withColumn("draw", F.explode(F.sequence(first, F.least(first + RUN, "draws") - 1)))
     start = F.pmod(F.xxhash64(F.lit(seed), "source_no"), F.col("n_blocks"))
+    step = F.when(F.col("n_blocks") % STEPS[0] == 0, STEPS[1]).otherwise(STEPS[0]).cast("long")
     return draws.select(
         "source_no",
         "draw",
         F.pmod(F.xxhash64(F.lit(seed), "source_no", "draw"), F.lit(shards)).cast("int").alias("shard"),
-        F.pmod(F.pmod(F.col("draw"), F.col("n_blocks")) * F.lit(STEP) + start, F.col("n_blocks")).alias("block"),
+        F.pmod(F.pmod(F.col("draw"), F.col("n_blocks")) * step + start, F.col("n_blocks")).alias("block"),
         F.least(F.lit(1.0), F.col("wanted") - F.col("draw")).alias("part"),
     )
 
