@@ -13,24 +13,22 @@ from motiflane.operators.running import add_row_number
 from motiflane.operators.scoring import consensus, score_motifs
 from motiflane.session import materialize
 
-# Largest number of rows of a per-group result that is broadcast to the lines;
-# bigger results are joined by shuffle, where adaptive execution splits
-# partitions of huge groups.
-BROADCAST_ROWS = 2_000_000
+# Largest size of a per-group result that is broadcast to the lines. Bigger results are
+# joined by shuffle, where adaptive execution splits partitions of huge groups.
+BROADCAST_BYTES = 32 << 20
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a per-group result onto lines, broadcasting it only when its row count allows.
+    """Join a per-group result onto lines, broadcasting it only when it is measured to be small.
 
-    ``small`` should already be materialized, so counting it is cheap.
+    ``small`` should already be materialized, so measuring it is cheap.
     """
     on = list(on)
     if not on:
         # One row per search: joining it to every line needs no key.
         return big.crossJoin(F.broadcast(small))
-    n = small.count()
-    side = F.broadcast(small) if n <= BROADCAST_ROWS else small
-    return big.join(side, on, how)
+    size = small.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return big.join(F.broadcast(small) if size <= BROADCAST_BYTES else small, on, how)
 
 
 def group_consensus(

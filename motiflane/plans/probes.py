@@ -135,7 +135,9 @@ def probe_exact_occurrences(spark: SparkSession, base: str) -> DataFrame:
     lines = search_lines(spark, base)
     pairs = join_small(lines, probes, ["collection"])
     scanned = F.expr("substring(sequence, 1, greatest(length(sequence) - 1, 0))")
-    pattern = F.concat(F.lit("(?s)(?=\\Q"), F.col("motif"), F.lit("\\E)."))
+    # A motif is quoted in the pattern; one that holds the end-of-quote sign goes on in a new quote.
+    quoted = F.replace(F.col("motif"), F.lit("\\E"), F.lit("\\E\\\\E\\Q"))
+    pattern = F.concat(F.lit("(?s)(?=\\Q"), quoted, F.lit("\\E)."))
     hits = pairs.select("probe_id", F.size(F.regexp_extract_all(scanned, pattern, 0)).alias("n"))
     agg = hits.groupBy("probe_id").agg(F.sum((F.col("n") > 0).cast("long")).alias("n_lines_with"), F.sum("n").cast("long").alias("n_occurrences"))
     return probes.select("probe_id").join(agg, "probe_id", "left").select(
