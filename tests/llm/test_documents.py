@@ -133,6 +133,8 @@ def test_word_counts_and_model_probabilities(docs, texts):
     for r in rows:
         assert r.base_score == pytest.approx(sum(math.log10((seen[w] + 1) / (n + v + 1)) for w in tokens[r.doc_id]))
         assert r.score < 0 and r.n_known == sum(w in seen for w in tokens[r.doc_id])
+    again = {r.doc_id: r.score for r in language_model.score_documents(docs).collect()}
+    assert again == {r.doc_id: pytest.approx(r.score) for r in rows}
 
 
 def test_recurrent_model_learns_and_sums_to_one():
