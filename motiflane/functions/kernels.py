@@ -123,6 +123,10 @@ def _pow4(k: int) -> np.ndarray:
     return (4 ** np.arange(k - 1, -1, -1, dtype=np.int64)).astype(np.int64)
 
 
+# Bytes of a distance transform worked on at a time, to stay within a core's cache.
+BLOCK_BYTES = 1 << 20
+
+
 def distance_transform(d: np.ndarray, k: int) -> None:
     """In place: turn seeds into least Hamming distances over ``(4,)*k`` cells.
 
@@ -130,16 +134,34 @@ def distance_transform(d: np.ndarray, k: int) -> None:
     seed value of every cell (k+1 where there is none). Hamming distance is a
     sum over positions, so the minimum over all seeds of seed + distance is
     reached by relaxing one position at a time: for each axis, a cell can take
-    the best value among its four letters plus one.
+    the best value among its four letters plus one. The last axes never look
+    beyond the cells that share their first letters, so they are relaxed block by block.
     """
-    B = d.shape[1]
-    for axis in range(k):
-        outer = 4**axis
-        inner = 4 ** (k - 1 - axis) * B
-        v = d.reshape(outer, 4, inner)
-        m = np.minimum(np.minimum(v[:, 0], v[:, 1]), np.minimum(v[:, 2], v[:, 3]))
-        m += 1
-        np.minimum(v, m[:, None, :], out=v)
+    first = 0
+    while first < k and d.size >> 2 * first > BLOCK_BYTES:
+        first += 1
+    room = np.empty((2, d.size // 4), dtype=d.dtype)
+    _relax(d.reshape(-1), first, room)
+    for block in d.reshape(4**first, -1):
+        _relax(block, k - first, room)
+
+
+def _relax(cells: np.ndarray, axes: int, room: np.ndarray) -> None:
+    for axis in range(axes):
+        v = cells.reshape(4**axis, 4, -1)
+        least, other = (r[: cells.size // 4].reshape(4**axis, 1, -1) for r in room)
+        np.minimum(v[:, 0:1], v[:, 1:2], out=least)
+        np.minimum(v[:, 2:3], v[:, 3:4], out=other)
+        np.minimum(least, other, out=least)
+        least += 1
+        np.minimum(v, least, out=v)
+
+
+def reverse_complements(k: int) -> np.ndarray:
+    """For every motif code, the code of the motif read backwards on the other strand."""
+    codes = np.arange(4**k)
+    # a-t and c-g are each other's complement, and so are their digits 0-3 and 1-2.
+    return sum((3 - (codes >> 2 * i & 3)) << 2 * (k - 1 - i) for i in range(k))
 
 
 def seed_lines(
@@ -148,6 +170,7 @@ def seed_lines(
     k: int,
     include_last: bool,
     prefix: np.ndarray | None = None,
+    gap: int = 0,
 ) -> np.ndarray:
     """Seed a ``(4**k, B)`` array with the windows of B lines.
 
@@ -156,17 +179,20 @@ def seed_lines(
     mismatches with the prefix. A window with j letters outside the alphabet is at
     distance j + (mismatches elsewhere) from any motif, so it lowers the whole
     slab of cells that agree with it on its clean positions to j.
-    Lines with no window keep the motif length plus one everywhere.
+    Lines with no window keep the motif length plus one everywhere. With a ``gap``, a window
+    has that many letters between the motif's two halves, which never count.
     """
     B = len(offsets) - 1
     size = 4**k
     q = 0 if prefix is None else len(prefix)
     d = np.full((size, B), q + k + 1, dtype=np.uint8)
-    starts, _, nw = window_starts(offsets, q + k, include_last)
+    starts, _, nw = window_starts(offsets, q + k + gap, include_last)
     if len(starts) == 0:
         return d
     line_of = np.repeat(np.arange(B), nw)
-    win = _window_matrix(letters, starts, q + k)
+    win = _window_matrix(letters, starts, q + k + gap)
+    if gap:
+        win = np.delete(win, np.s_[k // 2 : k // 2 + gap], axis=1)
     extra = (win[:, :q] != prefix).sum(axis=1) if q else None
     win = win[:, q:]
     foreign = win == FOREIGN
@@ -203,8 +229,7 @@ def lines_by_foreign(letters: np.ndarray, offsets: np.ndarray) -> Iterator[tuple
     before = np.concatenate([[0], np.cumsum(letters == FOREIGN)])
     foreign = before[offsets[1:]] > before[offsets[:-1]]
     for part in (~foreign, foreign):
-        if part.any():
-            yield letters[np.repeat(part, lengths)], np.concatenate([[0], np.cumsum(lengths[part])])
+        yield letters[np.repeat(part, lengths)], np.concatenate([[0], np.cumsum(lengths[part])]).astype(np.int64)
 
 
 def line_distance_sums(
@@ -212,24 +237,40 @@ def line_distance_sums(
     offsets: np.ndarray,
     k: int,
     include_last: bool,
-    batch: int = 64,
+    batch: int = 128,
     prefix: np.ndarray | None = None,
+    gap: int = 0,
+    both_strands: bool = False,
 ) -> np.ndarray:
-    """Sum over lines of the least window distance, for all 4**k motifs (that continue ``prefix``)."""
+    """Sum over lines of the least window distance, for all 4**k motifs (that continue ``prefix``).
+
+    With ``both_strands``, a window may fit the motif or its reverse complement.
+    """
     total = np.zeros(4**k, dtype=np.int64)
-    if k >= 9:
-        batch = max(1, min(batch, 2 ** 22 // 4**k))
-    # Each pattern of foreign places costs a pass over a batch, so lines that have them share batches.
-    for part, starts in lines_by_foreign(letters, offsets):
+    other_strand = reverse_complements(k) if both_strands else None
+    # Each pattern of foreign places costs a pass over a batch, so lines that have them share smaller batches.
+    for (part, starts), most in zip(lines_by_foreign(letters, offsets), (batch, min(batch, 64))):
         n = len(starts) - 1
-        for lo in range(0, n, batch):
-            hi = min(n, lo + batch)
-            d = seed_lines(part, starts[lo : hi + 1], k, include_last, prefix)
+        step = max(1, min(most, 2**24 // 4**k))
+        for lo in range(0, n, step):
+            d = seed_lines(part, starts[lo : min(n, lo + step) + 1], k, include_last, prefix, gap)
             distance_transform(d, k)
-            total += d.sum(axis=1, dtype=np.uint32 if hi - lo > 255 else np.uint16)
+            if both_strands:
+                np.minimum(d, d[other_strand], out=d)
+            total += d.sum(axis=1, dtype=np.uint16)
     return total
 
 
+def both_strand_sums(letters: np.ndarray, offsets: np.ndarray, k: int, include_last: bool) -> np.ndarray:
+    """Like :func:`line_distance_sums`, for lines that may come from either strand."""
+    return line_distance_sums(letters, offsets, k, include_last, both_strands=True)
+
+
+def gapped_sums(letters: np.ndarray, offsets: np.ndarray, k: int, include_last: bool, gaps: int) -> np.ndarray:
+    """The totals of all 4**k motifs for each gap of 0 to ``gaps - 1`` letters in their middle, gap by gap."""
+    return np.concatenate([line_distance_sums(letters, offsets, k, include_last, gap=g) for g in range(gaps)])
+
+
 def near_line_counts(letters: np.ndarray, offsets: np.ndarray, k: int, include_last: bool) -> np.ndarray:
     """For all 4**k motifs, the number of lines with a window that differs in at most one place."""
     starts, _, nw = window_starts(offsets, k, include_last)
@@ -296,6 +337,29 @@ def best_alignment(
     return dist.astype(np.int32), index.astype(np.int32)
 
 
+def best_sites(letters: np.ndarray, offsets: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Highest summed weight of each line's windows, and the leftmost one that reaches it.
+
+    ``weights`` has the shape (lines, k, 4). Only windows over ``a c g t`` count; a line
+    without one gives -inf and -1. Sums closer than 1e-9 are equal.
+    """
+    n, k, _ = weights.shape
+    score, index = np.full(n, -np.inf), np.full(n, -1)
+    starts, pos, nw = window_starts(offsets, k, False)
+    if len(starts) == 0:
+        return score, index
+    line_of = np.repeat(np.arange(n), nw)
+    weights = np.concatenate([weights, np.full((n, k, 1), -np.inf)], axis=2)
+    sums = sum(weights[line_of, i, letters[starts + i]] for i in range(k))
+    has = nw > 0
+    first = (np.cumsum(nw) - nw)[has]
+    score[has] = np.maximum.reduceat(sums, first)
+    near_best = np.where(sums >= score[line_of] - 1e-9, pos, np.iinfo(np.int64).max)
+    index[has] = np.minimum.reduceat(near_best, first)
+    index[np.isneginf(score)] = -1
+    return score, index
+
+
 def _seed_windows(win: np.ndarray, extra: np.ndarray, q: int) -> np.ndarray:
     """Seed a ``(4**q,)`` array from q-letter windows with base values ``extra``.
 

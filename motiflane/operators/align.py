@@ -67,6 +67,22 @@ def best_alignment(sequence: Column | str, motif: Column | str, include_last_win
     return (_align_last if include_last_window else _align_default)(seq, mot)
 
 
+SITE_TYPE = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("alignment_index", T.IntegerType())])
+
+
+@F.arrow_udf(SITE_TYPE)
+def best_site(seq: pa.Array, weights: pa.Array) -> pa.Array:
+    """Struct (score, alignment_index) of the site with the highest summed weight.
+
+    ``weights`` holds the weights of a, c, g and t for each position in turn, as many in every
+    row. A line without a site of these letters gives (NULL, -1).
+    """
+    pts, offs = kernels._concat_codepoints(seq)
+    table = weights.flatten().to_numpy(zero_copy_only=False).reshape(len(seq), -1, 4)
+    score, index = kernels.best_sites(kernels.letter_codes(pts), offs, table)
+    return pa.StructArray.from_arrays([pa.array(score, mask=index < 0), pa.array(index, type=pa.int32())], names=["score", "alignment_index"])
+
+
 def align_lines(lines: DataFrame, motif: Column | str = "motif", include_last_window: bool | Column = False, sequence: str = "sequence") -> DataFrame:
     """Add ``min_distance`` and ``alignment_index`` columns for each row's motif."""
     a = best_alignment(sequence, motif, include_last_window)

@@ -11,7 +11,7 @@ carries (partitions + groups) x 4^k small rows instead of lines x 4^k records.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +58,7 @@ def _group_runs(keys: list[tuple]) -> list[tuple[int, int]]:
     return runs
 
 
-def _partial_scores_fn(by: list[str], sequence: str, k: int | None, include_last: bool | None, k_col: str | None, mode_col: str | None, out_schema: pa.Schema, near: bool):
+def _partial_scores_fn(by: list[str], sequence: str, k: int | None, include_last: bool | None, k_col: str | None, mode_col: str | None, out_schema: pa.Schema, measure: Callable | None):
     def emit(key: tuple, acc: np.ndarray) -> pa.RecordBatch:
         size = len(acc)
         cols = [pa.repeat(pa.scalar(v, type=out_schema.field(i).type), size) for i, v in enumerate(key)]
@@ -84,16 +84,15 @@ def _partial_scores_fn(by: list[str], sequence: str, k: int | None, include_last
                     if acc is not None:
                         yield emit(current, acc)
                     current = key
-                    kk = k if k is not None else key[by.index(k_col)]
-                    acc = np.zeros(4 ** min(kk, MAX_FULL_K), dtype=np.int64)
+                    acc = 0
                 kk = k if k is not None else key[by.index(k_col)]
                 first = kernels.letters_of_code(key[by.index(PREFIX)], kk - MAX_FULL_K) if kk > MAX_FULL_K else None
                 inc = include_last if mode_col is None else bool(key[by.index(mode_col)])
                 pts, offs = kernels._concat_codepoints(seqs.slice(lo, hi - lo))
-                if near:
-                    acc += kernels.near_line_counts(kernels.letter_codes(pts), offs, kk, inc)
+                if measure:
+                    acc = acc + measure(kernels.letter_codes(pts), offs, kk, inc)
                 else:
-                    acc += kernels.line_distance_sums(kernels.letter_codes(pts), offs, min(kk, MAX_FULL_K), inc, prefix=first)
+                    acc = acc + kernels.line_distance_sums(kernels.letter_codes(pts), offs, min(kk, MAX_FULL_K), inc, prefix=first)
         if acc is not None:
             yield emit(current, acc)
 
@@ -109,11 +108,12 @@ def partial_scores(
     num_partitions: int | None = None,
     k_col: str | None = None,
     mode_col: str | None = None,
-    near: bool = False,
+    measure: Callable | None = None,
 ) -> DataFrame:
     """Per task and group, the summed least distances of all 4^k motifs (unsummed across tasks).
 
-    With ``near``, lines within distance 1 of each motif are counted instead (k up to 10).
+    Another ``measure`` of (letters, offsets, k, include_last) may sum something else over the
+    lines, for k up to 10. Codes are then the places in the array that it returns.
     """
     by = list(by)
     if k_col is None:
@@ -135,7 +135,7 @@ def partial_scores(
         [pa.field(f.name, _arrow_type(f.dataType)) for f in fields]
         + [pa.field("code", pa.int64(), False), pa.field("partial", pa.int64(), False)]
     )
-    fn = _partial_scores_fn(by, sequence, None if k_col else k, None if mode_col else include_last_window, k_col, mode_col, out_schema, near)
+    fn = _partial_scores_fn(by, sequence, None if k_col else k, None if mode_col else include_last_window, k_col, mode_col, out_schema, measure)
     parts = clustered.mapInArrow(fn, out_struct)
     if prefixed:
         parts = parts.withColumn("code", F.col(PREFIX) * 4**MAX_FULL_K + F.col("code")).drop(PREFIX)
@@ -169,6 +169,7 @@ def score_motifs(
     k_col: str | None = None,
     mode_col: str | None = None,
     with_motif: bool = True,
+    measure: Callable | None = None,
 ) -> DataFrame:
     """Total distance of every candidate motif, per group.
 
@@ -178,7 +179,7 @@ def score_motifs(
     give no rows.
     """
     by = list(by)
-    parts = partial_scores(lines, k, include_last_window, by, sequence, num_partitions, k_col, mode_col)
+    parts = partial_scores(lines, k, include_last_window, by, sequence, num_partitions, k_col, mode_col, measure)
     keys = by + [c for c in (k_col, mode_col) if c is not None and c not in by]
     scores = parts.groupBy(*keys, "code").agg(F.sum("partial").alias("total_distance"))
     if with_motif:

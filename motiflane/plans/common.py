@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +39,14 @@ def group_consensus(
     k_col: str | None = None,
     mode_col: str | None = None,
     num_partitions: int | None = None,
+    measure: Callable | None = None,
 ) -> DataFrame:
-    """Materialized consensus per group: ``by..., code, motif, total_distance``."""
+    """Materialized consensus per group: ``by..., code, motif, total_distance``.
+
+    ``measure`` is as in :func:`~motiflane.operators.scoring.partial_scores`.
+    """
     by = list(by)
-    scores = score_motifs(lines, k, include_last_window, by, num_partitions=num_partitions, k_col=k_col, mode_col=mode_col, with_motif=False)
+    scores = score_motifs(lines, k, include_last_window, by, num_partitions=num_partitions, k_col=k_col, mode_col=mode_col, with_motif=False, measure=measure)
     keys = by + [c for c in (k_col, mode_col) if c is not None and c not in by]
     best = consensus(scores, keys)
     kk = F.col(k_col) if k_col else F.lit(k)
