@@ -142,7 +142,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     model, known = train_model(training, vocabulary, rest)
     # (c + 1) / (N * 1 + V + 1), for all words and for those outside the vocabulary.
     all_words, other_words = float(np.log10(n + v + 1)), float(np.log10(rest + rest_words + 1))
-    shared = spark.sparkContext.broadcast((model, known, {word.encode(): c for word, c in top}))
+    logs_of_frequent = {word.encode(): float(np.log10(c + 1)) for word, c in top}
+    shared = spark.sparkContext.broadcast((model, known, logs_of_frequent))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known, frequent = shared.value
@@ -152,12 +153,14 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 numbers, sums, rare = [], [], []
                 for text in part.column("text").to_pylist():
-                    words = Counter([*text.encode().lower().split(), END.encode()])
-                    numbers.append(_numbers(text, known, other))
-                    met = [(k, frequent[w], w in known) for w, k in words.items() if w in frequent]
-                    logs = [(k * np.log10(c + 1), inside) for k, c, inside in met]
-                    sums.append((sum(k for k, _, _ in met), sum(x for x, _ in logs), sum(x for x, inside in logs if not inside)))
-                    rare.append([(w.decode(), k) for w, k in words.items() if w not in frequent])
+                    words = text.encode().lower().split()
+                    words.append(END.encode())
+                    numbers.append(np.array([known.get(w, other) for w in words]))
+                    logs = [frequent.get(w) for w in words]
+                    unmet = Counter(w for w, x in zip(words, logs) if x is None)
+                    met = [x for x in logs if x is not None]
+                    sums.append((len(met), sum(met), sum(x for w, x in zip(words, logs) if x is not None and w not in known)))
+                    rare.append([(w.decode(), k) for w, k in unmet.items()])
                 n_known, log_all, log_other = map(list, zip(*sums))
                 yield pa.RecordBatch.from_pydict(
                     {name: part.column(name) for name in ("row", "doc_id", "held_out")}

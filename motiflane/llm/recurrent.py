@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 WIDTH = 32
-STEPS = 16  # length of the windows that backpropagation is truncated to
+STEPS = 32  # length of the windows that backpropagation is truncated to
 LANES = 256  # word streams trained side by side
 SCORED_AT_ONCE = 1 << 14  # words whose probabilities are worked out together when scoring
 
@@ -23,15 +23,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True)
+def _odds(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials, in place, and their sum for each row. Logits are small: states lie within -1 and 1."""
+    np.exp(logits, out=logits)
+    return logits, logits @ np.ones(logits.shape[1], np.float32)
 
 
-def _rows_by_value(values: np.ndarray) -> list[np.ndarray]:
-    """The row numbers of each distinct value."""
+def _runs(values: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """An order that puts equal values side by side, and each value with its first and last place there."""
     order = np.argsort(values, kind="stable")
-    return np.split(order, np.flatnonzero(np.diff(values[order])) + 1) if len(values) else []
+    ends = np.cumsum(np.bincount(values))
+    return order, [(v, lo, hi) for v, (lo, hi) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())) if hi > lo]
 
 
 class RecurrentModel:
@@ -63,9 +65,8 @@ class RecurrentModel:
             "w0": within.astype(np.float32),
         }
 
-    def step(self, words: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The state after reading one word in each lane, and what its gradient needs."""
-        x = self.p["x"].take(words, axis=0)
+    def step(self, x: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The state after reading one word's inputs ``x`` in each lane, and what its gradient needs."""
         gates = state @ self.p["u"]
         gates += x[:, : 2 * WIDTH]
         gates = _sigmoid(gates)
@@ -77,17 +78,21 @@ class RecurrentModel:
 
     def log_probabilities(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Natural log probability of each word after its state, class by class."""
-        group, place = (words // self.size).astype(np.int16), words % self.size
-        ones = np.ones(max(self.size, self.p["c"].shape[1]), np.float32)
-
-        def chosen(logits: np.ndarray, column: np.ndarray) -> np.ndarray:
-            own = logits[np.arange(len(logits)), column]
-            return own - np.log(np.exp(logits, out=logits) @ ones[: logits.shape[1]])
-
-        out = chosen(states @ self.p["c"] + self.p["c0"], group)
-        for rows in _rows_by_value(group):
-            one = group[rows[0]]
-            out[rows] += chosen(states.take(rows, axis=0) @ self.p["w"][one].T + self.p["w0"][one], place[rows])
+        order, runs = _runs((words // self.size).astype(np.int16))
+        states, place = states.take(order, axis=0), words[order] % self.size
+        sorted_out = np.empty(len(words), np.float32)
+        odds = states @ self.p["c"]
+        odds += self.p["c0"]
+        for one, lo, hi in runs:
+            sorted_out[lo:hi] = odds[lo:hi, one]
+        sorted_out -= np.log(_odds(odds)[1])
+        for one, lo, hi in runs:
+            odds = states[lo:hi] @ self.p["w"][one].T
+            odds += self.p["w0"][one]
+            own = odds[np.arange(hi - lo), place[lo:hi]]
+            sorted_out[lo:hi] += own - np.log(_odds(odds)[1])
+        out = np.empty_like(sorted_out)
+        out[order] = sorted_out
         return out
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -96,26 +101,28 @@ class RecurrentModel:
         All texts advance together, the longest first, so those that have ended drop off
         the end. Their states are carried from window to window.
         """
-        order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
-        lengths = np.array([len(texts[i]) for i in order])
+        if not texts:
+            return np.zeros(0)
+        lengths = np.array([len(text) for text in texts])
+        order = np.argsort(-lengths, kind="stable")
+        words, starts = np.concatenate(texts), (np.cumsum(lengths) - lengths)[order]
+        lengths = lengths[order]
         total = np.zeros(len(texts))
         state = np.zeros((len(texts), WIDTH), np.float32)
         last = np.full(len(texts), self.end)
         at = 0
-        while len(texts) and at < lengths[0]:
+        while at < lengths[0]:
             active = int((lengths > at).sum())
             steps = min(-(-SCORED_AT_ONCE // active), int(lengths[0]) - at)
-            window = np.full((steps, active), self.end)
-            for lane in range(active):
-                part = texts[order[lane]][at : at + steps]
-                window[: len(part), lane] = part
+            places = np.arange(at, at + steps)[:, None]
+            window = words[starts[:active] + np.minimum(places, lengths[:active] - 1)]
             state, inputs = state[:active], last[:active]
             states = np.empty((steps, active, WIDTH), np.float32)
             for t in range(steps):
-                states[t] = state = self.step(inputs, state)[0]
+                states[t] = state = self.step(self.p["x"].take(inputs, axis=0), state)[0]
                 inputs = window[t]
             last = inputs
-            real = np.arange(at, at + steps)[:, None] < lengths[:active]
+            real = places < lengths[:active]
             found = np.zeros(real.shape)
             found[real] = self.log_probabilities(states[real], window[real])
             total[:active] += found.sum(axis=0)
@@ -127,60 +134,85 @@ class RecurrentModel:
     def train(self, stream: np.ndarray, rate: float = 0.05) -> None:
         """One pass over a stream of texts, by backpropagation through windows of STEPS words (Adagrad)."""
         lanes = max(1, min(LANES, len(stream) // (64 * STEPS)))  # few words train in few lanes, for more steps
-        columns = stream[: len(stream) // lanes * lanes].reshape(lanes, -1)
+        columns = np.ascontiguousarray(stream[: len(stream) // lanes * lanes].reshape(lanes, -1).T)
         seen = {k: np.full_like(v, 0.1) for k, v in self.p.items()}
         state, last = np.zeros((lanes, WIDTH), np.float32), np.full(lanes, self.end)
-        for at in range(0, columns.shape[1], STEPS):
-            y = columns[:, at : at + STEPS]
-            x = np.concatenate([last[:, None], y[:, :-1]], axis=1)
-            tape = []
-            for t in range(y.shape[1]):
-                before = state * (x[:, t] != self.end)[:, None]  # a new text starts afresh
-                state, gates, candidate = self.step(x[:, t], before)
-                tape.append((before, gates, candidate, state))
-            last = y[:, -1]
-            slopes = self._slopes(x, y, tape)
-            read, g = slopes.pop("x")
+        for at in range(0, len(columns), STEPS):
+            y = columns[at : at + STEPS]
+            x = np.concatenate([last[None], y[:-1]])
+            goes_on = (x != self.end)[:, :, None].astype(np.float32)  # a new text starts afresh
+            inputs = self.p["x"].take(x, axis=0)
+            before, states, candidates = (np.empty((*y.shape, WIDTH), np.float32) for _ in range(3))
+            gates = np.empty((*y.shape, 2 * WIDTH), np.float32)
+            for t in range(len(y)):
+                before[t] = state * goes_on[t]
+                state, gates[t], candidates[t] = self.step(inputs[t], before[t])
+                states[t] = state
+            last = y[-1]
+            back, slopes = self._output_slopes(states.reshape(-1, WIDTH), y.reshape(-1), lanes)
+            of_inputs = self._input_slopes(back.reshape(states.shape), goes_on, before, gates, candidates, slopes)
+            # Only the words that were read have a gradient; each is summed up over its places.
+            order, times = np.argsort(x.reshape(-1).astype(np.min_scalar_type(len(self.p["x"]))), kind="stable"), np.bincount(x.reshape(-1))
+            read = np.flatnonzero(times)
+            g = np.add.reduceat(of_inputs.take(order, axis=0), (np.cumsum(times) - times)[read], axis=0)
             seen["x"][read] += g * g
             self.p["x"][read] -= rate * g / np.sqrt(seen["x"][read])
             for k, g in slopes.items():
                 seen[k] += g * g
-                self.p[k] -= rate * g / np.sqrt(seen[k])
-
-    def _slopes(self, x: np.ndarray, y: np.ndarray, tape: list[tuple[np.ndarray, ...]]) -> dict:
-        """Gradients by parameter; for ``x`` the words that were read, and their rows alone."""
-        p, n = self.p, y.size
-        h, words = np.stack([s[3] for s in tape], axis=1).reshape(n, WIDTH), y.reshape(-1)
-        group, place = words // self.size, words % self.size
-        g = {k: np.zeros_like(v) for k, v in p.items() if k != "x"}
-        e_class = _softmax(h @ p["c"] + p["c0"])
-        e_class[np.arange(n), group] -= 1
-        e_class /= len(x)
-        g["c"], g["c0"] = h.T @ e_class, e_class.sum(axis=0)
-        back = e_class @ p["c"].T
-        for rows in _rows_by_value(group):
-            one, states = group[rows[0]], h[rows]
-            e_word = _softmax(states @ p["w"][one].T + p["w0"][one])
-            e_word[np.arange(len(rows)), place[rows]] -= 1
-            e_word /= len(x)
-            g["w"][one], g["w0"][one] = e_word.T @ states, e_word.sum(axis=0)
-            back[rows] += e_word @ p["w"][one]
-        back = back.reshape(*y.shape, WIDTH)
-        carried = np.zeros((len(x), WIDTH), np.float32)
-        of_inputs = np.empty((*y.shape, 3 * WIDTH), np.float32)
-        for t in range(y.shape[1] - 1, -1, -1):
-            before, gates, candidate, _ = tape[t]
-            reset, update = gates[:, :WIDTH], gates[:, WIDTH:]
-            d = carried + back[:, t]
-            d_candidate = d * update * (1 - candidate**2)
-            d_mixed = d_candidate @ p["v"].T
-            d_gates = np.concatenate([d_mixed * before, d * (candidate - before)], axis=1) * gates * (1 - gates)
-            g["v"] += (reset * before).T @ d_candidate
-            g["u"] += before.T @ d_gates
-            of_inputs[:, t, : 2 * WIDTH], of_inputs[:, t, 2 * WIDTH :] = d_gates, d_candidate
-            carried = (d * (1 - update) + d_mixed * reset + d_gates @ p["u"].T) * (x[:, t] != self.end)[:, None]
-        inputs = x.reshape(-1)
-        order = np.argsort(inputs, kind="stable")
-        read, first = np.unique(inputs[order], return_index=True)
-        g["x"] = read, np.add.reduceat(of_inputs.reshape(n, -1)[order], first, axis=0)
-        return g
+                g *= rate
+                g /= np.sqrt(seen[k])
+                self.p[k] -= g
+
+    def _output_slopes(self, states: np.ndarray, words: np.ndarray, lanes: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """Gradients by the states, and by the output parameters, of the mean loss over ``lanes``."""
+        p = self.p
+        order, runs = _runs((words // self.size).astype(np.int16))
+        h, place = states.take(order, axis=0), words[order] % self.size
+
+        def error(logits: np.ndarray, right: np.ndarray | int) -> np.ndarray:
+            odds, total = _odds(logits)
+            odds /= (total * lanes)[:, None]
+            odds[np.arange(len(odds)), right] -= 1 / lanes
+            return odds
+
+        g = {k: np.zeros_like(p[k]) for k in ("w", "w0")}
+        e = error(h @ p["c"] + p["c0"], np.repeat([one for one, _, _ in runs], [hi - lo for _, lo, hi in runs]))
+        g["c"], g["c0"] = h.T @ e, e.sum(axis=0)
+        back = e @ p["c"].T
+        for one, lo, hi in runs:
+            e = error(h[lo:hi] @ p["w"][one].T + p["w0"][one], place[lo:hi])
+            g["w"][one], g["w0"][one] = e.T @ h[lo:hi], e.sum(axis=0)
+            back[lo:hi] += e @ p["w"][one]
+        by_place = np.empty_like(back)
+        by_place[order] = back
+        return by_place, g
+
+    def _input_slopes(self, back, goes_on, before, gates, candidates, slopes: dict[str, np.ndarray]) -> np.ndarray:
+        """Gradients by the words' inputs, last word first; those by the recurrent weights go into ``slopes``."""
+        reset, update = gates[:, :, :WIDTH], gates[:, :, WIDTH:]
+        by_candidate = update * (1 - candidates * candidates)
+        by_gates = gates * (1 - gates)
+        by_gates[:, :, :WIDTH] *= before
+        by_gates[:, :, WIDTH:] *= candidates - before
+        kept = 1 - update
+        u, v = np.ascontiguousarray(self.p["u"].T), np.ascontiguousarray(self.p["v"].T)
+        out = np.empty((*back.shape[:2], 3 * WIDTH), np.float32)
+        carried = np.zeros_like(back[0])
+        for t in range(len(back) - 1, -1, -1):
+            d = carried + back[t]
+            d_candidate = d * by_candidate[t]
+            d_mixed = d_candidate @ v
+            d_gates = by_gates[t]
+            d_gates[:, :WIDTH] *= d_mixed
+            d_gates[:, WIDTH:] *= d
+            out[t, :, : 2 * WIDTH], out[t, :, 2 * WIDTH :] = d_gates, d_candidate
+            d *= kept[t]
+            d_mixed *= reset[t]
+            d += d_mixed
+            d += d_gates @ u
+            d *= goes_on[t]
+            carried = d
+        out = out.reshape(-1, 3 * WIDTH)
+        slopes["u"] = before.reshape(-1, WIDTH).T @ out[:, : 2 * WIDTH]
+        slopes["v"] = (reset * before).reshape(-1, WIDTH).T @ out[:, 2 * WIDTH :]
+        return out
