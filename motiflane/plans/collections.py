@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from motiflane.functions.kernels import ALPHABET
 from motiflane.operators.scoring import score_motifs
 from motiflane.plans.common import group_consensus, report_lines
+from motiflane.session import save_table
 from motiflane.sources.lines import search_lines
 
 COLLECTION_LINE = ("source_file", "line_no", "collection", "sequence")
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
-    return search_lines(spark, base, COLLECTION_LINE)
+    """The lines of all collections, saved without their copies, as a search reads them several times."""
+    return save_table(search_lines(spark, base, COLLECTION_LINE), "lines")
 
 
 def _n_lines(lines: DataFrame, by: list[str]) -> DataFrame:

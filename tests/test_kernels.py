@@ -1,7 +1,9 @@
 import itertools
+import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -51,3 +53,19 @@ def test_codes_sort_like_motifs():
     assert motifs == sorted(motifs)
     assert all(K.code_of_motif(m) == c for c, m in enumerate(motifs))
     assert K.code_of_motif("acN") == -1
+
+
+@pytest.mark.parametrize("both_strands", [False, True])
+@pytest.mark.parametrize("include_last", [False, True])
+def test_bounds_leave_few_motifs_to_score(both_strands, include_last):
+    rng = random.Random(5)
+    text = lambda n, letters="acgt": "".join(rng.choice(letters) for _ in range(n))
+    lines = [text(20) + "gattacg" + text(20) for _ in range(150)] + [text(30, "acgtnA") for _ in range(30)]
+    lines += ["", "acg", "gattacg", "n" * 40, "a" * 40, text(3000)]
+    pts, offs = K._concat_codepoints(pa.array(lines))
+    letters = K.letter_codes(pts)
+    totals = K.line_distance_sums(letters, offs, 7, include_last, both_strands=both_strands)
+    found, exact = K.least_totals(letters, offs, 7, include_last, both_strands)
+    assert exact.sum() < 1000
+    assert (found[exact] == totals[exact]).all() and (found <= totals).all()
+    assert exact[found.argmin()] and found.argmin() == totals.argmin()
