@@ -107,7 +107,9 @@ def report_by_collection(spark: SparkSession, base: str, output: str | None = No
     """
     from motiflane.session import scratch_path
 
-    rep = collection_report(_lines(spark, base), k).select(
+    # Lines lie in the order of their collections, so a task writes to few of the folders.
+    lines = _lines(spark, base).repartitionByRange("collection", "source_file", "line_no")
+    rep = collection_report(lines, k).select(
         "collection", "source_file", "line_no", "motif", "matched", "min_distance", "alignment_index", "total_distance"
     )
     target = output or scratch_path(spark, "report_by_collection")

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from motiflane.operators.scoring import consensus, least_scores, score_motifs
+from motiflane.plans import collections
 
 LINE = "source_file string, line_no long, collection string, sequence string"
 
@@ -45,3 +46,11 @@ def test_groups_whose_least_number_is_a_bound_are_scored_again(lines, monkeypatc
     monkeypatch.setattr(scoring, "_least_scores_fn", unsure)
     found = least_scores(lines, 7, by=["collection"]).collect()
     assert sorted(map(str, found)) == sorted(map(str, expected))
+
+
+def test_report_writes_few_files_per_collection(spark, tmp_path):
+    rows = [(f"f{i % 5}", i, f"c{i % 40}", "acgtacgtacgt") for i in range(2000)]
+    spark.createDataFrame(rows, LINE).repartition(8).write.parquet(f"{tmp_path}/dna_lines.parquet")
+    report = collections.report_by_collection(spark, str(tmp_path), f"{tmp_path}/out", k=3)
+    assert report.count() == 2000
+    assert len(list((tmp_path / "out").rglob("*.parquet"))) <= 40 + 8
