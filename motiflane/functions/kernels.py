@@ -383,6 +383,25 @@ def near_line_counts(letters: np.ndarray, offsets: np.ndarray, k: int, include_l
     return np.bincount(once % 4**k, minlength=4**k)
 
 
+def all_alignments(letters: np.ndarray, offsets: np.ndarray, k: int, include_last: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Least distance and leftmost offset of all 4**k motifs in each line, as arrays of lines x motifs."""
+    n = len(offsets) - 1
+    distance, index = np.full((n, 4**k), k + 1, dtype=np.int32), np.full((n, 4**k), -1, dtype=np.int32)
+    starts, pos, nw = window_starts(offsets, k, include_last)
+    has = nw > 0
+    if not has.any():
+        return distance, index
+    first = (np.cumsum(nw) - nw)[has]
+    differs = [[(letters[starts + place] != letter).astype(np.int64) << 40 for letter in range(4)] for place in range(k)]
+    for code in range(4**k):
+        key = pos.copy()
+        for place, letter in enumerate(letters_of_code(code, k)):
+            key += differs[place][letter]
+        best = np.minimum.reduceat(key, first)
+        distance[has, code], index[has, code] = best >> 40, best & ((1 << 40) - 1)
+    return distance, index
+
+
 def best_alignment(
     points: np.ndarray,
     offsets: np.ndarray,

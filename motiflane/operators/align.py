@@ -67,6 +67,23 @@ def best_alignment(sequence: Column | str, motif: Column | str, include_last_win
     return (_align_last if include_last_window else _align_default)(seq, mot)
 
 
+def all_alignments(sequence: Column | str, k: int) -> Column:
+    """Per line, the struct of :func:`best_alignment` for each of the 4^k motifs, in the order of their codes."""
+
+    @F.arrow_udf(T.ArrayType(ALIGNMENT_TYPE))
+    def align(seq: pa.Array) -> pa.Array:
+        parts = []
+        # Some lines at a time: each has 4^k results.
+        for lo in range(0, len(seq), 256):
+            points, offsets = kernels._concat_codepoints(seq.slice(lo, 256))
+            parts.append([a.ravel() for a in kernels.all_alignments(kernels.letter_codes(points), offsets, k, False)])
+        distance, index = (np.concatenate(p) for p in zip(*parts)) if parts else np.zeros((2, 0), dtype=np.int32)
+        ends = pa.array(np.arange(len(seq) + 1, dtype=np.int32) * 4**k)
+        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(distance), pa.array(index)], names=["min_distance", "alignment_index"]))
+
+    return align(sequence)
+
+
 SITE_TYPE = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("alignment_index", T.IntegerType())])
 
 

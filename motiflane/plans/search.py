@@ -8,9 +8,9 @@ from pyspark.sql import types as T
 
 from motiflane.functions.expressions import check_k, hamming, motif_from_code
 from motiflane.functions.kernels import ALPHABET
-from motiflane.operators.align import best_alignment
+from motiflane.operators.align import all_alignments
 from motiflane.operators.kmers import windows_array
-from motiflane.operators.scoring import consensus, score_motifs
+from motiflane.operators.scoring import consensus, default_partitions, score_motifs
 from motiflane.plans.common import group_consensus, number_lines, report_lines
 from motiflane.sources.lines import search_lines
 
@@ -91,14 +91,17 @@ def consensus_neighbourhood(spark: SparkSession, base: str, k: int = 8) -> DataF
 def align_all_candidates(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     """Best alignment of every candidate motif with every line: the table the scores sum.
 
-    The candidate table has exactly 4^k rows, so it is broadcast; keep k small,
+    Each line is aligned with all candidates at once, then spread over rows. Keep k small,
     since the output has lines x 4^k rows.
     """
+    check_k(k)
     lines = search_lines(spark, base, ("source_file", "line_no", "sequence"))
-    cands = candidate_motifs(spark, k).select("motif")
-    pairs = lines.crossJoin(F.broadcast(cands))
-    al = pairs.withColumn("_al", best_alignment("sequence", "motif"))
-    return al.select("source_file", "line_no", "motif", F.col("_al.min_distance").alias("min_distance"), F.col("_al.alignment_index").alias("alignment_index"))
+    # Each line becomes 4^k rows, so few lines are enough work for a task.
+    lines = lines.repartition(default_partitions(lines), "source_file", "line_no")
+    fits = lines.select("source_file", "line_no", all_alignments("sequence", k).alias("fits"))
+    al = fits.select("source_file", "line_no", F.posexplode("fits").alias("code", "fit"))
+    named = al.join(F.broadcast(candidate_motifs(spark, k)), "code")
+    return named.select("source_file", "line_no", "motif", "fit.min_distance", "fit.alignment_index")
 
 
 def numbered_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -69,3 +69,17 @@ def test_bounds_leave_few_motifs_to_score(both_strands, include_last):
     assert exact.sum() < 1000
     assert (found[exact] == totals[exact]).all() and (found <= totals).all()
     assert exact[found.argmin()] and found.argmin() == totals.argmin()
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(LETTERS, max_size=6), st.integers(1, 3), st.booleans())
+def test_alignments_and_near_counts_of_all_motifs_match_definition(lines, k, include_last):
+    pts, offs = K._concat_codepoints(pa.array(lines, type=pa.string()))
+    letters = K.letter_codes(pts)
+    distance, index = K.all_alignments(letters, offs, k, include_last)
+    near = K.near_line_counts(letters, offs, k, include_last)
+    for code in range(4**k):
+        expected = [brute_distance(K.motif_of_code(code, k), s, include_last) for s in lines]
+        assert list(zip(distance[:, code], index[:, code])) == expected
+        windows = [len(s) - k + include_last > 0 for s in lines]
+        assert near[code] == sum(d <= 1 and has for (d, _), has in zip(expected, windows))
