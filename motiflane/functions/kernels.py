@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -165,72 +166,91 @@ def reverse_complements(k: int) -> np.ndarray:
     return sum((3 - (codes >> 2 * i & 3)) << 2 * (k - 1 - i) for i in range(k))
 
 
-def seed_lines(
-    letters: np.ndarray,
-    offsets: np.ndarray,
-    k: int,
-    include_last: bool,
-    prefix: np.ndarray | None = None,
-    gap: int = 0,
-) -> np.ndarray:
-    """Seed a ``(4**k, B)`` array with the windows of B lines.
-
-    With a ``prefix`` of letters, cells stand for the motifs that begin with it and
-    go on for ``k`` letters. Every clean window sets its cell to 0, or to its
-    mismatches with the prefix. A window with j letters outside the alphabet is at
-    distance j + (mismatches elsewhere) from any motif, so it lowers the whole
-    slab of cells that agree with it on its clean positions to j.
-    Lines with no window keep the motif length plus one everywhere. With a ``gap``, a window
-    has that many letters between the motif's two halves, which never count.
+# Letters at a motif's end whose distances are looked up, at most.
+MAX_TAIL = 4
+# Windows that are sorted at a time.
+SORTED_WINDOWS = 1 << 16
+
+
+@lru_cache
+def tail_distances(k: int) -> np.ndarray:
+    """Distances of all strings of ``k`` letters, foreign ones included, to all ``4**k`` motifs."""
+    table = np.zeros((1, 1), dtype=np.uint8)
+    differs = (np.arange(5)[:, None] != np.arange(4)).astype(np.uint8)
+    for _ in range(k):
+        table = (table[:, None, :, None] + differs[None, :, None, :]).reshape(5 * len(table), -1)
+    return table
+
+
+def window_codes(letters: np.ndarray, offsets: np.ndarray, k: int, include_last: bool, base: int, prefix: np.ndarray, gap: int, both_strands: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different windows of each line in order, as heads, tails and their mismatches with ``prefix``.
+
+    A head is the line's number followed by all letters but the tail's, as digits of ``base``;
+    tails have digits of base 5.
     """
-    B = len(offsets) - 1
-    size = 4**k
-    q = 0 if prefix is None else len(prefix)
-    d = np.full((size, B), q + k + 1, dtype=np.uint8)
+    q, tail = len(prefix), min(k // 2, MAX_TAIL)
     starts, _, nw = window_starts(offsets, q + k + gap, include_last)
-    if len(starts) == 0:
-        return d
-    line_of = np.repeat(np.arange(B), nw)
-    win = _window_matrix(letters, starts, q + k + gap)
-    if gap:
-        win = np.delete(win, np.s_[k // 2 : k // 2 + gap], axis=1)
-    extra = (win[:, :q] != prefix).sum(axis=1) if q else None
-    win = win[:, q:]
-    foreign = win == FOREIGN
-    nforeign = foreign.sum(axis=1)
-    clean = nforeign == 0
-    if clean.any():
-        codes = win[clean].astype(np.int64) @ _pow4(k)
-        flat = d.reshape(-1)
-        idx = codes * B + line_of[clean]
-        if extra is None:
-            flat[idx] = 0
-        else:
-            vals = extra[clean].astype(np.uint8)
-            np.minimum.at(flat, idx, vals)
-    # Windows that are foreign in the same places are put in together, for all lines at once.
-    places = foreign @ (1 << np.arange(k))
-    grid = d.reshape((4,) * k + (B,))
-    for key in np.unique(places[~clean]):
-        rows = np.flatnonzero(places == key)
-        kept = np.flatnonzero(~foreign[rows[0]])
-        slab = np.full((4 ** len(kept), B), 255, dtype=np.uint8)
-        codes = win[rows][:, kept].astype(np.int64) @ _pow4(len(kept))
-        if extra is None:
-            slab[codes, line_of[rows]] = k - len(kept)
-        else:
-            np.minimum.at(slab, (codes, line_of[rows]), (extra[rows] + k - len(kept)).astype(np.uint8))
-        np.minimum(grid, slab.reshape([4 if a in kept else 1 for a in range(k)] + [B]), out=grid)
-    return d
+    places = [q + i + (gap if i >= k // 2 else 0) for i in range(k)]
+    strands = [(letters, places)]
+    if both_strands:
+        # A motif's reverse complement fits a window as well as the motif fits the window's.
+        strands.append((np.array([3, 2, 1, 0, FOREIGN], dtype=np.uint8)[letters], places[::-1]))
+    codes = []
+    for strand, order in strands:
+        code = np.repeat(np.arange(len(nw)), nw)
+        for i, place in enumerate(order):
+            code = code * (base if i < k - tail else 5) + strand[starts + place]
+        codes.append(code * 16 + sum((strand[starts + i] != letter).astype(np.int64) for i, letter in enumerate(prefix)))
+    code, extra = np.divmod(np.sort(np.concatenate(codes)), 16)
+    # Of equal windows, the one with the fewest mismatches comes first.
+    new = np.diff(code, prepend=-1) != 0
+    return *np.divmod(code[new], 5**tail), extra[new].astype(np.uint8)
+
+
+def line_distances(heads: np.ndarray, tails: np.ndarray, extra: np.ndarray, n: int, k: int, base: int, room: np.ndarray) -> np.ndarray:
+    """Least distances of ``n`` lines to all motifs, of the shape (motif heads, n, motif tails).
+
+    Hamming distance is a sum over places. So the distances of a window's tail are looked up for
+    motifs with the same head, and then one place of the head at a time is relaxed: a motif takes the
+    best value among all letters there plus one. Every line needs a window.
+    """
+    tail = min(k // 2, MAX_TAIL)
+    table = tail_distances(tail)
+    cells = room[0, : n * base ** (k - tail) * 4**tail].reshape(-1, 4**tail)
+    cells.fill(255 - k)
+    line, head = np.divmod(heads, base ** (k - tail))
+    first = np.flatnonzero(np.diff(heads, prepend=-1))
+    left = np.diff(first, append=len(heads))
+    at = (head * n + line)[first]
+    cells[at] = table[tails[first]] + extra[first, None]
+    while (left > 1).any():
+        # Another window of each line and head that has more.
+        more = left > 1
+        first, at, left = first[more] + 1, at[more], left[more] - 1
+        cells[at] = np.minimum(cells[at], table[tails[first]] + extra[first, None])
+    for place in range(k - tail):
+        v = cells.reshape(4**place, base, -1)
+        least = room[1, : v.size // base].reshape(len(v), -1)
+        np.minimum(v[:, 0], v[:, 1], out=least)
+        for letter in range(2, base):
+            np.minimum(least, v[:, letter], out=least)
+        least += 1
+        # A foreign letter fits no motif: its cells only pass their values on.
+        cells = np.minimum(v[:, :4], least[:, None], out=v if base == 4 else None)
+    return cells.reshape(-1, n, 4**tail)
+
+
+def _chosen_lines(letters: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    lengths = np.diff(offsets)
+    return letters[offsets[0] : offsets[-1]][np.repeat(chosen, lengths)], np.concatenate([[0], np.cumsum(lengths[chosen])]).astype(np.int64)
 
 
 def lines_by_foreign(letters: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The lines in two parts, without and with letters outside the alphabet, as letters and offsets."""
-    lengths = np.diff(offsets)
     before = np.concatenate([[0], np.cumsum(letters == FOREIGN)])
     foreign = before[offsets[1:]] > before[offsets[:-1]]
     for part in (~foreign, foreign):
-        yield letters[np.repeat(part, lengths)], np.concatenate([[0], np.cumsum(lengths[part])]).astype(np.int64)
+        yield _chosen_lines(letters, offsets, part)
 
 
 def line_distance_sums(
@@ -245,20 +265,30 @@ def line_distance_sums(
 ) -> np.ndarray:
     """Sum over lines of the least window distance, for all 4**k motifs (that continue ``prefix``).
 
+    With a ``gap``, a window has that many letters between the motif's two halves, which never count.
     With ``both_strands``, a window may fit the motif or its reverse complement.
     """
-    total = np.zeros(4**k, dtype=np.int64)
-    other_strand = reverse_complements(k) if both_strands else None
-    # Each pattern of foreign places costs a pass over a batch, so lines that have them share smaller batches.
-    for (part, starts), most in zip(lines_by_foreign(letters, offsets), (batch, min(batch, 64))):
+    prefix = np.zeros(0, dtype=np.uint8) if prefix is None else prefix
+    length = len(prefix) + k
+    has_window = np.diff(offsets) + include_last > length + gap
+    total = np.full(4**k, (length + 1) * np.count_nonzero(~has_window), dtype=np.int64)
+    letters, offsets = _chosen_lines(letters, offsets, has_window)
+    tail = min(k // 2, MAX_TAIL)
+    for (part, starts), base in zip(lines_by_foreign(letters, offsets), (4, 5)):
         n = len(starts) - 1
-        step = max(1, min(most, 2**24 // 4**k))
-        for lo in range(0, n, step):
-            d = seed_lines(part, starts[lo : min(n, lo + step) + 1], k, include_last, prefix, gap)
-            distance_transform(d, k)
-            if both_strands:
-                np.minimum(d, d[other_strand], out=d)
-            total += d.sum(axis=1, dtype=np.uint16)
+        # Sums of so few distances fit a byte.
+        step = max(1, min(batch, 255 // length, BLOCK_BYTES // (base ** (k - tail) * 4**tail)))
+        room = np.empty((2, min(n, step) * base ** (k - tail) * 4**tail), dtype=np.uint8)
+        lo = 0
+        while lo < n:
+            hi = max(lo + 1, int(np.searchsorted(starts, starts[lo] + SORTED_WINDOWS, "right")) - 1)
+            heads, tails, extra = window_codes(part, starts[lo : hi + 1], k, include_last, base, prefix, gap, both_strands)
+            for first in range(0, hi - lo, step):
+                lines = min(step, hi - lo - first)
+                own = slice(*np.searchsorted(heads, np.array([first, first + lines]) * base ** (k - tail)))
+                d = line_distances(heads[own] - first * base ** (k - tail), tails[own], extra[own], lines, k, base, room)
+                total += np.add.reduce(d, axis=1, dtype=np.uint8).reshape(-1)
+            lo = hi
     return total
 
 
@@ -340,9 +370,10 @@ def motif_totals(letters: np.ndarray, offsets: np.ndarray, k: int, include_last:
 
 # So few lines are scored in full: their bounds take longer.
 FEW_LINES = 64
-# So many motifs with the lowest bounds are compared first; more than the most are not compared one by one.
+# So many motifs with the lowest bounds are compared first.
 FIRST_CANDIDATES = 24
-MOST_CANDIDATES = 600
+# Comparing more than this share of all motifs one by one takes longer than scoring all of them.
+MOST_CANDIDATES = 1 / 128
 
 
 def least_totals(letters: np.ndarray, offsets: np.ndarray, k: int, include_last: bool, both_strands: bool = False, few_lines: int = FEW_LINES) -> tuple[np.ndarray, np.ndarray]:
@@ -355,7 +386,7 @@ def least_totals(letters: np.ndarray, offsets: np.ndarray, k: int, include_last:
         found = total_floors(letters, offsets, k, include_last, both_strands)
         exact = np.zeros(4**k, dtype=bool)
         candidates = np.argpartition(found, FIRST_CANDIDATES)[:FIRST_CANDIDATES]
-        while len(candidates) <= MOST_CANDIDATES:
+        while len(candidates) <= max(FIRST_CANDIDATES, MOST_CANDIDATES * 4**k):
             found[candidates] = motif_totals(letters, offsets, k, include_last, candidates, both_strands)
             exact[candidates] = True
             candidates = np.flatnonzero(~exact & (found <= found[exact].min()))

@@ -12,6 +12,7 @@ from motiflane.operators.align import all_alignments
 from motiflane.operators.kmers import windows_array
 from motiflane.operators.scoring import consensus, default_partitions, score_motifs
 from motiflane.plans.common import group_consensus, number_lines, report_lines
+from motiflane.session import materialize
 from motiflane.sources.lines import search_lines
 
 
@@ -67,8 +68,9 @@ def multi_k_consensus(spark: SparkSession, base: str, ks: tuple[int, ...] = (3,
 def consensus_neighbourhood(spark: SparkSession, base: str, k: int = 8) -> DataFrame:
     """Totals of the consensus and of every motif one substitution away from it."""
     lines = search_lines(spark, base, ("source_file", "line_no", "sequence"))
-    scores = score_motifs(lines, k, with_motif=False)
-    best = group_consensus(lines, k).select(F.col("motif").alias("best_motif"), F.col("total_distance").alias("best_total"))
+    # Lines are scored once: the consensus comes from the same totals as its neighbours.
+    scores = materialize(score_motifs(lines, k, with_motif=False))
+    best = consensus(scores).select(motif_from_code("code", k).alias("best_motif"), F.col("total_distance").alias("best_total"))
     # The 1 + 3k neighbours, built from the consensus itself.
     pos = F.explode(F.sequence(F.lit(1), F.lit(k))).alias("pos")
     letters = F.explode(F.array(*[F.lit(c) for c in ALPHABET])).alias("letter")

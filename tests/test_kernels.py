@@ -83,3 +83,16 @@ def test_alignments_and_near_counts_of_all_motifs_match_definition(lines, k, inc
         assert list(zip(distance[:, code], index[:, code])) == expected
         windows = [len(s) - k + include_last > 0 for s in lines]
         assert near[code] == sum(d <= 1 and has for (d, _), has in zip(expected, windows))
+
+
+def test_motifs_with_looked_up_tails_match_definition():
+    rng = random.Random(8)
+    lines = ["".join(rng.choice("acgt" * 4 + "nA") for _ in range(n)) for n in (0, 7, 8, 9, 30, 30, 200)] + ["acgt" * 20, "n" * 20]
+    pts, offs = K._concat_codepoints(pa.array(lines))
+    letters = K.letter_codes(pts)
+    complement = str.maketrans("acgt", "tgca")
+    totals, both = K.line_distance_sums(letters, offs, 8, True), K.line_distance_sums(letters, offs, 8, True, both_strands=True)
+    for code in rng.sample(range(4**8), 40):
+        motif = K.motif_of_code(code, 8)
+        distances = [[brute_distance(m, s, True)[0] for s in lines] for m in (motif, motif[::-1].translate(complement))]
+        assert totals[code] == sum(distances[0]) and both[code] == sum(map(min, *distances))
