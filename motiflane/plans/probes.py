@@ -9,7 +9,7 @@ from motiflane.functions.expressions import hamming
 from motiflane.functions.kernels import MAX_K
 from motiflane.operators.align import best_alignment, matched_text
 from motiflane.plans.common import group_consensus, join_small
-from motiflane.session import materialize
+from motiflane.session import materialize, save_table
 from motiflane.sources.lines import distinct_lines, read_table, search_lines
 
 # Expected results as SQL (DuckDB, tables as views under their names) for the probe and check jobs.
@@ -148,13 +148,12 @@ def probe_exact_occurrences(spark: SparkSession, base: str) -> DataFrame:
 def probe_gap_to_consensus(spark: SparkSession, base: str) -> DataFrame:
     """How far each probe's total is from the best motif of the same length in its collection."""
     probes = _probes(spark, base, non_empty=True).where(F.length("motif") <= MAX_K).withColumn("k", F.length("motif"))
-    lines = search_lines(spark, base)
+    # Lines are read by the probes, by the count of each group's lines and by the search.
+    lines = save_table(search_lines(spark, base), "probed_lines")
     pairs = join_small(lines, probes, ["collection"])
     al = pairs.withColumn("_al", best_alignment("sequence", "motif"))
     probe_totals = al.groupBy("probe_id").agg(F.sum("_al.min_distance").cast("long").alias("probe_total"))
     groups = materialize(probes.select("collection", "k").distinct())
-    from motiflane.operators.large_k import consensus_any_k
-
-    best = consensus_any_k(join_small(lines, groups, ["collection"]), ["collection"], k_col="k")
+    best = group_consensus(join_small(lines, groups, ["collection"]), None, ["collection"], k_col="k")
     out = probes.join(probe_totals, "probe_id", "left").join(best.select("collection", "k", F.col("motif").alias("best_motif"), F.col("total_distance").alias("best_total")), ["collection", "k"], "left")
     return out.select("probe_id", "probe_total", "best_motif", "best_total", (F.col("probe_total") - F.col("best_total")).alias("gap"))

@@ -28,6 +28,22 @@ def test_same_consensus_as_from_all_totals(lines, by):
         assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
 
 
+@pytest.mark.parametrize("piece_lines", [100, 50_000])
+def test_one_search_per_group_with_its_own_length(spark, lines, monkeypatch, piece_lines):
+    from motiflane.operators import scoring
+
+    monkeypatch.setattr(scoring, "PIECE_LINES", piece_lines)
+    searches = spark.createDataFrame([("large", 7, True), ("b", 9, False), ("d", 11, True)], "collection string, k int, last boolean")
+    searched = lines.join(searches, "collection")
+    columns = {"by": ["collection"], "k_col": "k", "mode_col": "last"}
+    expected = consensus(score_motifs(searched, None, with_motif=False, **columns), ["collection", "k", "last"])
+    assert sorted(map(str, least_scores(searched, None, **columns).collect())) == sorted(map(str, expected.collect()))
+    if piece_lines > 2500:
+        # A group that one task holds needs one row, not one for every motif.
+        dealt = scoring.in_pieces(searched, ["collection", "k", "last"])
+        assert dealt.where("_pieces > 1").isEmpty()
+
+
 def test_groups_whose_least_number_is_a_bound_are_scored_again(lines, monkeypatch):
     from motiflane.operators import scoring
 
