@@ -96,3 +96,20 @@ def test_motifs_with_looked_up_tails_match_definition():
         motif = K.motif_of_code(code, 8)
         distances = [[brute_distance(m, s, True)[0] for s in lines] for m in (motif, motif[::-1].translate(complement))]
         assert totals[code] == sum(distances[0]) and both[code] == sum(map(min, *distances))
+
+
+def test_long_motifs_look_up_all_but_their_first_letters():
+    rng = random.Random(10)
+    lines = ["".join(rng.choice("acgt" * 6 + "n") for _ in range(n)) for n in [9, 10, 11, 12] + [40] * 60]
+    pts, offs = K._concat_codepoints(pa.array(lines))
+    letters = K.letter_codes(pts)
+    tails = np.array([0, 5**6 - 1, 1234, 9876])
+    found = K.look_up_tails(tails, K.tail_length(10))
+    for prefix in ("", "ga"):
+        totals = K.line_distance_sums(letters, offs, 10, False, prefix=np.array(["acgt".index(c) for c in prefix], dtype=np.uint8))
+        for code in rng.sample(range(4**10), 20):
+            assert totals[code] == sum(brute_distance(prefix + K.motif_of_code(code, 10), s, False)[0] for s in lines)
+    for tail, row in zip(tails, found):
+        digits = [tail // 5**i % 5 for i in range(5, -1, -1)]
+        for code in rng.sample(range(4**6), 20):
+            assert row[code] == sum(a != b for a, b in zip(digits, K.letters_of_code(code, 6)))
