@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from motiflane.functions.expressions import code_from_motif
 from motiflane.functions.kernels import ALPHABET, MAX_K
 from motiflane.operators.align import best_alignment, matched_text
-from motiflane.operators.scoring import consensus, score_motifs
+from motiflane.operators.scoring import chunk_consensus, chunk_rows, score_chunks
 from motiflane.plans.common import join_small
 from motiflane.operators.running import add_row_number
-from motiflane.plans.requests import DEFAULT_K, one_per_folder, resolved_requests, score_outputs
+from motiflane.plans.requests import DEFAULT_K, one_per_folder, resolved_requests, write_score_outputs
 from motiflane.session import materialize, save_table, scratch_path
 from motiflane.sources.lines import read_table, search_lines
 from motiflane.sources.text_files import report_line, write_text_folders
@@ -128,10 +128,10 @@ def _run_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _fresh_scores(lines: DataFrame, groups: DataFrame) -> DataFrame:
-    """Totals of every candidate for each (collection, k, window mode) in ``groups``."""
+    """Totals of every candidate for each (collection, k, window mode) in ``groups``, in chunks."""
     groups = materialize(groups.where(F.col("k").between(1, MAX_K)).distinct())
     paired = join_small(lines, groups, ["collection"])
-    return score_motifs(paired, None, by=["collection"], k_col="k", mode_col="include_last")
+    return save_table(score_chunks(paired, ["collection"], "k", "include_last"), "fresh_totals")
 
 
 def compare_saved_scores(spark: SparkSession, base: str) -> DataFrame:
@@ -142,7 +142,7 @@ def compare_saved_scores(spark: SparkSession, base: str) -> DataFrame:
         F.min(F.struct("file_name", "line_no", "total_distance")).alias("f")
     ).select("run_id", "motif", F.col("f.total_distance").alias("saved_total"))
     runs = materialize(_run_requests(spark, base).join(flags.select("run_id"), "run_id", "left_semi"))
-    fresh = materialize(_fresh_scores(search_lines(spark, base), runs.select("collection", "k", "include_last")))
+    fresh = chunk_rows(_fresh_scores(search_lines(spark, base), runs.select("collection", "k", "include_last")), "k")
     j = firsts.join(runs.select("run_id", "collection", "k", "include_last"), "run_id", "left")
     valid = (F.length("motif") == F.col("k")) & F.col("motif").rlike(rf"^[{ALPHABET}]+\z")
     j = j.withColumn("code", F.when(valid, code_from_motif("motif")))
@@ -199,16 +199,14 @@ def resume_search_runs(spark: SparkSession, base: str, root: str | None = None)
     st = materialize(st.withColumn("source", F.when(F.coalesce(complete, F.lit(False)), "saved").otherwise("recomputed")))
     saved = saved_consensus(parsed.join(st.where(F.col("source") == "saved").select("run_id"), "run_id", "left_semi"))
     todo = st.where(F.col("source") == "recomputed")
-    fresh = materialize(_fresh_scores(search_lines(spark, base), todo.select("collection", "k", "include_last")))
-    best = consensus(fresh.drop("motif"), ["collection", "k", "include_last"])
-    best = best.join(fresh.select("collection", "k", "include_last", "code", "motif"), ["collection", "k", "include_last", "code"])
+    fresh = _fresh_scores(search_lines(spark, base), todo.select("collection", "k", "include_last"))
+    best = chunk_consensus(fresh, ["collection", "k", "include_last"], "k")
     recomputed = todo.join(best, ["collection", "k", "include_last"], "left").select("run_id", "intermediate_path", "collection", "k", "include_last", "motif", "total_distance")
     recomputed = materialize(recomputed)
     target = root or scratch_path(spark, "resumed_runs")
     writers = one_per_folder(st.select("run_id", "source", "intermediate_path"), "intermediate_path", [F.desc("source"), "run_id"])
     mine = recomputed.join(writers.where("source = 'recomputed'").select("run_id"), "run_id", "left_semi")
-    for lines in score_outputs(mine, fresh):
-        write_text_folders(lines, [r.folder for r in lines.select("folder").distinct().collect()], target, ["motif"], replace=True)
+    write_score_outputs(mine, fresh, target, replace=True)
     out = saved.select("run_id", F.lit("saved").alias("source"), "motif", "total_distance").unionByName(
         recomputed.select("run_id", F.lit("recomputed").alias("source"), "motif", "total_distance")
     )

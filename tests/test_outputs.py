@@ -1,12 +1,17 @@
 """Files and stored totals that jobs leave behind, with hand-written values."""
 
+import itertools
 import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from motiflane.operators.scoring import score_motifs
+from motiflane.operators.scoring import chunk_consensus, score_chunks, score_motifs
 from motiflane.plans import file_job, incremental, requests, saved_scores
+from motiflane.plans.requests import write_score_outputs
+from motiflane.sources.text_files import SCORES_DIR
+from tests.conftest import brute_distance
 
 LINE = "source_file string, line_no long, collection string, sequence string, file_time timestamp"
 REQUEST = "request_id long, collection string, motif_length int, include_last_window boolean, output_path string, intermediate_path string, submitted_at timestamp"
@@ -98,3 +103,23 @@ def test_merge_survives_a_stop_at_any_write(spark, base, tmp_path, monkeypatch,
     expected = {(r.collection, r.motif, r.total_distance) for r in score_motifs(spark.createDataFrame([r for r in LINES if r[3]], LINE), 2, by=["collection"]).collect()}
     for _ in range(2):
         assert {tuple(r) for r in incremental.merge_collection_scores(spark, base, f"{tmp_path}/store", k=2).collect()} == expected
+
+
+def test_score_files_hold_every_motif_in_order(spark, tmp_path):
+    # Made-up lines; 7 letters need several chunks of totals, 2 letters less than a whole one.
+    texts = ["gattacagg", "ttgacatta", "acgtnacgt"]
+    lines = spark.createDataFrame([("a", k, last, t) for k in (2, 7) for last in (False, True) for t in texts], "collection string, k int, include_last boolean, sequence string")
+    keys = ["collection", "k", "include_last"]
+    chunks = score_chunks(lines, ["collection"], "k", "include_last").cache()
+    best = chunk_consensus(chunks, keys, "k").withColumn("intermediate_path", F.concat_ws("-", "k", "include_last"))
+    write_score_outputs(best, chunks, str(tmp_path))
+    assert chunks.count() == 2 * (1 + 4)
+    for row in best.collect():
+        parts = sorted((tmp_path / row.intermediate_path / SCORES_DIR).glob("part-*"))
+        found = [line.split("\t") for part in parts for line in part.read_text().splitlines()]
+        expected = []
+        for letters in itertools.product("acgt", repeat=row.k):
+            motif = "".join(letters)
+            expected.append([motif, str(sum(brute_distance(motif, t, row.include_last)[0] for t in texts))])
+        assert found == expected
+        assert [row.motif, str(row.total_distance)] == min(expected, key=lambda e: int(e[1]))
