@@ -478,32 +478,29 @@ def best_alignment(
     ks = np.diff(motif_offsets)
     dist = ks + 1
     index = np.full(n, -1, dtype=np.int64)
+    if max(points.max(initial=0), motif_points.max(initial=0)) < 256:
+        points, motif_points = points.astype(np.uint8), motif_points.astype(np.uint8)
     for k in np.unique(ks):
-        rows = np.nonzero(ks == k)[0]
-        k = int(k)
+        has = (ks == k) & (np.diff(offsets) + include_last > k)
+        if not has.any():
+            continue
         if k == 0:
             # An empty motif matches at offset 0 with distance 0 when windows exist.
-            lengths = np.diff(offsets)[rows]
-            has = lengths + (1 if include_last else 0) > 0
-            dist[rows[has]] = 0
-            index[rows[has]] = 0
-            continue
-        sub_offsets = np.concatenate([[0], np.cumsum(np.diff(offsets)[rows])])
-        sub_points = np.concatenate([points[offsets[r] : offsets[r + 1]] for r in rows]) if len(rows) else points[:0]
-        starts, pos, nw = window_starts(sub_offsets, k, include_last)
-        if len(starts) == 0:
+            dist[has] = index[has] = 0
             continue
-        line_of = np.repeat(np.arange(len(rows)), nw)
-        win = _window_matrix(sub_points, starts, k)
-        mot = np.stack([motif_points[motif_offsets[r] : motif_offsets[r] + k] for r in rows])
-        mism = (win != mot[line_of]).sum(axis=1).astype(np.int64)
-        key = mism * (1 << 40) + pos
-        has = nw > 0
-        seg_first = np.zeros(len(rows), dtype=np.int64)
-        np.cumsum(nw[:-1], out=seg_first[1:])
-        best = np.minimum.reduceat(key, seg_first[has])
-        dist[rows[has]] = best >> 40
-        index[rows[has]] = best & ((1 << 40) - 1)
+        part, at = (points[offsets[0] : offsets[-1]], offsets - offsets[0]) if has.all() else _chosen_lines(points, offsets, has)
+        motifs = motif_points[motif_offsets[:-1][has, None] + np.arange(k)]
+        line_of = np.repeat(np.arange(len(motifs)), np.diff(at))
+        # Mismatches of the window that starts at each place; those across two lines are never looked at.
+        mismatches = np.zeros(len(part) - k + 1, dtype=np.min_scalar_type(k + 1))
+        for place in range(k):
+            mismatches += (part != motifs[:, place].take(line_of))[place : place + len(mismatches)]
+        ends = at[1:] - k + include_last
+        least = np.minimum.reduceat(np.append(mismatches, k + 1), np.stack([at[:-1], ends], axis=1).ravel())[::2]
+        # The first window of each line that has the line's least number.
+        best = np.flatnonzero(mismatches == least.take(line_of[: len(mismatches)]))
+        dist[has] = least
+        index[has] = best[np.searchsorted(best, at[:-1])] - at[:-1]
     return dist.astype(np.int32), index.astype(np.int32)
 
 

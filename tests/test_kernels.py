@@ -1,5 +1,6 @@
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,17 @@ def test_best_alignment_matches_definition(pairs, include_last):
         assert (d, i) == brute_distance(m, s, include_last)
 
 
+def test_alignment_needs_little_memory_for_each_letter():
+    pts, offs = K._concat_codepoints(pa.array(["acgtacgtgg" * 8] * 5000))
+    motifs = K._concat_codepoints(pa.array(["acgtggac", "ttgacagg"] * 2500))
+    tracemalloc.start()
+    dist, index = K.best_alignment(pts, offs, *motifs, False)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (dist[0], index[0]) == brute_distance("acgtggac", "acgtacgtgg" * 8)
+    assert peak < 40 * len(pts)
+
+
 def test_codes_sort_like_motifs():
     motifs = [K.motif_of_code(c, 3) for c in range(64)]
     assert motifs == sorted(motifs)
