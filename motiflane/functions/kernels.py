@@ -312,6 +312,47 @@ def line_distance_sums(
     return total
 
 
+def _first_windows(letters: np.ndarray, starts: np.ndarray, k: int, tail: int) -> np.ndarray:
+    """Distances of the first ``k`` letters of lines to all motifs, in the shape of :func:`line_distances`."""
+    head, last = (sum(letters[starts + i].astype(np.int64) * 5 ** (hi - 1 - i) for i in range(lo, hi)) for lo, hi in ((0, k - tail), (k - tail, k)))
+    heads = look_up_tails(np.broadcast_to(head, len(starts)), k - tail)
+    return heads.T[:, :, None] + look_up_tails(np.broadcast_to(last, len(starts)), tail)[None]
+
+
+def sums_by_length(letters: np.ndarray, offsets: np.ndarray, k: int, include_last: bool, shortest: int) -> np.ndarray:
+    """The totals of all motifs of ``shortest`` to ``k`` letters, length by length.
+
+    Without their first letters, the windows of ``k`` letters are all shorter windows but the line's
+    first. So the best of the four motifs that end alike gives the shorter motif's distance.
+    """
+    totals = [np.zeros(4**length, dtype=np.int64) for length in range(shortest, k + 1)]
+    before = np.concatenate([[0], np.cumsum(letters == FOREIGN)])
+    plain = (before[offsets[1:]] == before[offsets[:-1]]) & (np.diff(offsets) + include_last > k)
+    others = _chosen_lines(letters, offsets, ~plain)
+    for length, total in enumerate(totals, shortest):
+        total += line_distance_sums(*others, length, include_last)
+    letters, offsets = _chosen_lines(letters, offsets, plain)
+    n, longest_tail = len(offsets) - 1, tail_length(k)
+    cells = 4 ** (k - longest_tail)
+    step = max(1, min(255 // k, BLOCK_BYTES // 4**k))
+    room = np.empty((2, step * 4**k), dtype=np.uint8)
+    none = np.zeros(0, dtype=np.uint8)
+    for lo in range(0, n, 64 * step):
+        at = offsets[lo : lo + 64 * step + 1]
+        heads, tails, extra = window_codes(letters, at, k, include_last, 4, none, 0, False)
+        for first in range(0, len(at) - 1, step):
+            lines = min(step, len(at) - 1 - first)
+            own = slice(*np.searchsorted(heads, np.array([first, first + lines]) * cells))
+            d = line_distances(heads[own] - first * cells, tails[own], extra[own], lines, k, 4, room)
+            totals[-1] += np.add.reduce(d, axis=1, dtype=np.uint8).reshape(-1)
+            for length in range(k - 1, shortest - 1, -1):
+                tail = min(longest_tail, length)
+                d = d.reshape(4, -1, lines, 4**tail).min(axis=0) if len(d) > 1 else d.reshape(lines, 4, -1).min(axis=1)[None]
+                np.minimum(d, _first_windows(letters, at[first : first + lines], length, tail), out=d)
+                totals[length - shortest] += np.add.reduce(d, axis=1, dtype=np.uint8).reshape(-1)
+    return np.concatenate(totals)
+
+
 def both_strand_sums(letters: np.ndarray, offsets: np.ndarray, k: int, include_last: bool) -> np.ndarray:
     """Like :func:`line_distance_sums`, for lines that may come from either strand."""
     return line_distance_sums(letters, offsets, k, include_last, both_strands=True)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from motiflane.functions.expressions import check_k, hamming, motif_from_code
-from motiflane.functions.kernels import ALPHABET
+from motiflane.functions.kernels import ALPHABET, sums_by_length
 from motiflane.operators.align import all_alignments
 from motiflane.operators.kmers import windows_array
-from motiflane.operators.scoring import consensus, default_partitions, score_motifs
+from motiflane.operators.scoring import MAX_FULL_K, consensus, default_partitions, score_motifs
 from motiflane.plans.common import group_consensus, number_lines, report_lines
-from motiflane.session import materialize
+from motiflane.session import materialize, save_table
 from motiflane.sources.lines import search_lines
 
 
@@ -53,16 +55,23 @@ def consensus_search_last_window(spark: SparkSession, base: str) -> DataFrame:
 
 def multi_k_consensus(spark: SparkSession, base: str, ks: tuple[int, ...] = (3, 4, 5, 6, 7, 8)) -> DataFrame:
     """Consensus for several motif lengths over the same lines, to help choose k."""
-    lines = search_lines(spark, base, ("source_file", "line_no", "sequence"))
-    n_lines = lines.agg(F.count(F.lit(1)).alias("n_lines"))
-    parts = []
     for k in ks:
-        best = consensus(score_motifs(lines, k, with_motif=False)).where(F.col("code").isNotNull())
-        parts.append(best.select(F.lit(k).alias("k"), motif_from_code("code", k).alias("motif"), "total_distance"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.crossJoin(n_lines).select("k", "motif", "total_distance", (F.col("total_distance") / F.col("n_lines")).alias("mean_distance"))
+        check_k(k)
+    lines = save_table(search_lines(spark, base, ("source_file", "line_no", "sequence")), "lines")
+    n_lines = lines.agg(F.count(F.lit(1)).alias("n_lines"))
+    parts = [consensus(score_motifs(lines, k, with_motif=False)).select(F.lit(k).alias("k"), "code", "total_distance") for k in ks if k > MAX_FULL_K]
+    short = [k for k in ks if k <= MAX_FULL_K]
+    if short:
+        # One pass over the lines scores all these lengths. The totals of each follow those of the one before.
+        totals = score_motifs(lines, max(short), with_motif=False, measure=partial(sums_by_length, shortest=min(short)))
+        sizes = [(k, 4**k) for k in range(min(short), max(short) + 1)]
+        first = {k: sum(size for shorter, size in sizes if shorter < k) for k, _ in sizes}
+        length = F.coalesce(*[F.when(F.col("code") >= first[k], k) for k, _ in reversed(sizes)])
+        start = F.coalesce(*[F.when(F.col("code") >= first[k], first[k]) for k, _ in reversed(sizes)])
+        by_length = totals.select(length.alias("k"), (F.col("code") - start).alias("code"), "total_distance").where(F.col("k").isin(short))
+        parts.append(consensus(by_length, ["k"]))
+    best = reduce(DataFrame.unionByName, parts).withColumn("motif", motif_from_code("code", F.col("k")))
+    return best.crossJoin(n_lines).select("k", "motif", "total_distance", (F.col("total_distance") / F.col("n_lines")).alias("mean_distance"))
 
 
 def consensus_neighbourhood(spark: SparkSession, base: str, k: int = 8) -> DataFrame:

@@ -49,6 +49,15 @@ def test_best_alignment_matches_definition(pairs, include_last):
         assert (d, i) == brute_distance(m, s, include_last)
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.lists(LETTERS, max_size=8), st.integers(1, 3), st.integers(3, 6), st.booleans())
+def test_all_lengths_at_once_give_the_totals_of_each(lines, shortest, k, include_last):
+    pts, offs = K._concat_codepoints(pa.array(lines, type=pa.string()))
+    letters = K.letter_codes(pts)
+    each = [K.line_distance_sums(letters, offs, length, include_last) for length in range(shortest, k + 1)]
+    assert (K.sums_by_length(letters, offs, k, include_last, shortest) == np.concatenate(each)).all()
+
+
 def test_alignment_needs_little_memory_for_each_letter():
     pts, offs = K._concat_codepoints(pa.array(["acgtacgtgg" * 8] * 5000))
     motifs = K._concat_codepoints(pa.array(["acgtggac", "ttgacagg"] * 2500))

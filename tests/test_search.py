@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from motiflane.functions.expressions import hamming
 from motiflane.operators.scoring import score_motifs
+from motiflane.plans import search
 from motiflane.plans.common import group_consensus, number_lines, report_lines
 
 # name: (sequences, k, default answer, answer with the final window)
@@ -106,3 +107,15 @@ def test_long_motif_path_matches_full_scoring(spark):
         want = {r.collection: (r.code, r.total_distance) for r in consensus(score_motifs(lines, 5, include_last, by=["collection"], with_motif=False), ["collection"]).collect()}
         got = {r.collection: (r.code, r.total_distance) for r in large_k_consensus(lines, ["collection"], 5, include_last).collect()}
         assert got == want
+
+
+def test_several_lengths_share_one_pass_over_the_lines(spark, tmp_path, monkeypatch):
+    lines_df(spark, ["gattacagat", "ccgattacag", "nngattac", "acg", ""]).write.parquet(f"{tmp_path}/dna_lines.parquet")
+    passes = []
+    monkeypatch.setattr(search, "score_motifs", lambda *args, **kwargs: passes.append(args) or score_motifs(*args, **kwargs))
+    found = {r.k: (r.motif, r.total_distance, r.mean_distance) for r in search.multi_k_consensus(spark, str(tmp_path), (2, 5, 3)).collect()}
+    assert len(passes) == 1
+    for k in (2, 3, 5):
+        best = search.consensus_of_all(spark, str(tmp_path), k).first()
+        assert found.pop(k) == (best.motif, best.total_distance, best.total_distance / 5)
+    assert not found
