@@ -70,3 +70,13 @@ def test_report_writes_few_files_per_collection(spark, tmp_path):
     report = collections.report_by_collection(spark, str(tmp_path), f"{tmp_path}/out", k=3)
     assert report.count() == 2000
     assert len(list((tmp_path / "out").rglob("*.parquet"))) <= 40 + 8
+
+
+def test_runs_of_equal_groups_read_a_key_once_for_each_run():
+    from motiflane.operators import scoring
+
+    keys = {"collection": ["x", "x", None, None, "y"], "k": [1, 1, 1, 2, 2]}
+    batch = scoring.pa.RecordBatch.from_pydict(keys)
+    assert scoring._group_runs(batch, ["collection", "k"]) == [(("x", 1), 0, 2), ((None, 1), 2, 3), ((None, 2), 3, 4), (("y", 2), 4, 5)]
+    assert scoring._group_runs(batch, []) == [((), 0, 5)]
+    assert scoring._group_runs(batch.slice(5), ["k"]) == []
